@@ -9,8 +9,12 @@ COMPLETED = "completed"
 
 
 def is_status(status: str = COMPLETED, column: str = "status") -> Column:
-    """Exact, case-sensitive status test; NULL status never matches."""
-    return F.coalesce(F.col(column) == F.lit(status), F.lit(False))
+    """Exact, case-sensitive status test; NULL status never matches.
+
+    A plain equality, so a filter on it is pushed down to the Parquet scan;
+    as a filter or inside ``count_if``/``when`` a NULL result counts as false.
+    """
+    return F.col(column) == F.lit(status)
 
 
 def month_range(column: str, year: int, month: int) -> Column:
