@@ -35,3 +35,21 @@ def test_spark_operator_matches_rule(spark, rows):
     # rows with a NULL key are skipped; other keys are independent of them
     want = sorted((i, t / 100.0) for i, t in reference(rows) if rows[i][0] is not None)
     assert got == want
+
+
+def test_hot_key_split_over_partitions_matches_rule(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(3000):
+        key = "hot" if rnd.random() < 0.8 else rnd.choice(["a", "b", "c"])
+        rows.append((key, rnd.randint(-40000, 120000)))
+    data = [(k, i, c / 100.0) for i, (k, c) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, seq long, amount double")
+    out = alerts.spend_alerts(df, "k", ["seq"], "amount", ["seq"], partitions=8)
+    got = sorted((r["seq"], r["total"]) for r in out.collect())
+    want = sorted((i, t / 100.0) for i, t in reference(rows))
+    assert got == want
+    spread = df.repartitionByRange(8, "k", "seq").where("k = 'hot'").rdd.glom().map(len).collect()
+    assert sum(1 for n in spread if n) > 1

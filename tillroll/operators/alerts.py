@@ -56,6 +56,41 @@ def resetting_total_scan(keys: np.ndarray, amounts: np.ndarray, threshold_cents:
     return idx, totals
 
 
+def _segments_of(batches: Iterator[pd.DataFrame], key: str):
+    """Yield (key, cents array) for each run of equal keys in a sorted partition, across batches."""
+    cur_key, parts = None, []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        keys = pdf[key].to_numpy()
+        amts = pdf["_cents"].to_numpy(dtype="int64")
+        cuts = np.nonzero(keys[1:] != keys[:-1])[0] + 1
+        starts = np.concatenate([[0], cuts])
+        ends = np.concatenate([cuts, [len(keys)]])
+        for lo, hi in zip(starts.tolist(), ends.tolist()):
+            k = keys[lo]
+            if parts and k != cur_key:
+                yield cur_key, np.concatenate(parts)
+                parts = []
+            cur_key = k
+            parts.append(amts[lo:hi])
+    if parts:
+        yield cur_key, np.concatenate(parts)
+
+
+def _boundary_segments(batches: Iterator[pd.DataFrame], key: str):
+    """The first and last key segment of a partition as (slot, key, amounts); one when they coincide."""
+    first = last = None
+    for seg in _segments_of(batches, key):
+        if first is None:
+            first = seg
+        else:
+            last = seg
+    if first is None:
+        return []
+    return [(0, *first)] if last is None else [(0, *first), (1, *last)]
+
+
 def spend_alerts(
     df: DataFrame,
     key: str,
@@ -68,27 +103,75 @@ def spend_alerts(
     """Resetting-total alerts over a stored table.
 
     Rows with a NULL key, NULL order value or unusable amount are skipped.
-    Rows are hash-partitioned by key and sorted by (key, order) inside each
-    partition; a pandas scan then walks each partition's Arrow batches in
-    order, carrying every key's running total across batch boundaries, so
-    memory stays bounded by the batch size however many rows a key has.
-    Returns ``key``, the ``keep`` columns of the triggering row and
-    ``total``.
+    Rows are range-partitioned and sorted on (key, order), so a key with
+    very many rows is spread over several partitions instead of one task.
+    Three light passes over the sorted rows follow: the first and last key
+    segment of every partition are summarised (sum and largest prefix sum),
+    segments continued by a later partition are turned into start-to-end
+    functions (see ``operators.segments``), those functions give the exact
+    total each continuing partition starts with, and a final scan applies
+    the rule with those start totals.  Only per-partition summaries (at
+    most two per partition) reach the driver.  Returns ``key``, the
+    ``keep`` columns of the triggering row and ``total``.
     """
+    from pyspark import TaskContext
+
+    from . import segments as seg
+
+    spark = df.sparkSession
     threshold_cents = int(round(threshold * 100))
     usable = df.where(F.col(key).isNotNull() & cents(amount).isNotNull())
     for c in order:
         usable = usable.where(F.col(c).isNotNull())
     cols = list(dict.fromkeys([key, *order, *keep]))
     slim = usable.select(*[F.col(c) for c in cols], cents(amount).alias("_cents"))
-    shuffled = slim.repartition(partitions, key) if partitions else slim.repartition(key)
-    ordered = shuffled.sortWithinPartitions(key, *order)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = slim.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order).checkpoint(eager=True)
+    key_type = slim.schema[key].dataType.simpleString()
+    pairs = ordered.select(key, "_cents")
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pid = TaskContext.get().partitionId()
+        rows = [(pid, slot, k, *seg.prefix_stats(a)) for slot, k, a in _boundary_segments(batches, key)]
+        yield pd.DataFrame(rows, columns=["pid", "slot", "k", "s", "m"])
+
+    summary = pairs.mapInPandas(summarise, f"pid int, slot int, k {key_type}, s long, m long").collect()
+    segs = sorted(((r["pid"], r["slot"], r["k"], r["s"], r["m"]) for r in summary), key=lambda t: (t[0], t[1]))
+    continued = {(a[0], a[1]) for a, b in zip(segs, segs[1:]) if a[2] == b[2]}
+    starts: dict = {}
+    if continued:
+        bounds = seg.lower_bounds(segs)
+        wanted = spark.sparkContext.broadcast({s: bounds[s] for s in continued})
+
+        def functions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            pid = TaskContext.get().partitionId()
+            rows = []
+            for slot, _, a in _boundary_segments(batches, key):
+                if (pid, slot) in wanted.value:
+                    f = seg.segment_function(a, threshold_cents, wanted.value[(pid, slot)])
+                    rows.append((pid, slot, f.total, f.max_prefix, f.record_max, f.record_end))
+            yield pd.DataFrame(rows, columns=["pid", "slot", "s", "m", "rmax", "rend"])
+
+        fn_rows = pairs.mapInPandas(
+            functions, "pid int, slot int, s long, m long, rmax array<long>, rend array<long>"
+        ).collect()
+        funcs = {
+            (r["pid"], r["slot"]): seg.SegmentFunction(r["s"], r["m"], list(r["rmax"]), list(r["rend"]))
+            for r in fn_rows
+        }
+        starts = seg.continued_starts(segs, funcs, threshold_cents)
+    start_bc = spark.sparkContext.broadcast(starts)
+
     out_fields = [slim.schema[c] for c in [key, *keep]]
     out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out_fields) + ", _total_cents long"
     out_cols = [key, *keep]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pid = TaskContext.get().partitionId()
         state: dict = {}
+        if pid in start_bc.value:
+            k, t = start_bc.value[pid]
+            state[k] = t
         for pdf in batches:
             if pdf.empty:
                 continue

@@ -97,13 +97,9 @@ def land_exports(lines: DataFrame, out: str, codec: str = "zstd") -> None:
         F.when(~landed, F.col("line")).alias("line"),
         F.col("_outcome").alias("outcome"),
     )
-    (
-        out_df.repartition("outcome", "file_name")
-        .write.mode("overwrite")
-        .option("compression", codec)
-        .partitionBy("outcome")
-        .parquet(out)
-    )
+    # Written straight from the scan tasks: no shuffle, so one very large
+    # export file is still parsed and written by many tasks.
+    out_df.write.mode("overwrite").option("compression", codec).partitionBy("outcome").parquet(out)
 
 
 def read_landed(spark, out: str) -> DataFrame:
