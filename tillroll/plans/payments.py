@@ -106,6 +106,40 @@ def message_spend_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select("customer_id", "total", "partition", "offset", "broker_time")
 
 
+MESSAGE_SPEND_ALERTS_SQL = f"""
+WITH RECURSIVE {_DECODED_CTE},
+t AS (
+  SELECT customer_id, partition, "offset", broker_time, CAST(ROUND(amount * 100) AS BIGINT) AS c,
+         ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY broker_time, partition, "offset") AS rn
+  FROM decoded WHERE customer_id IS NOT NULL AND amount IS NOT NULL
+),
+r AS (
+  SELECT customer_id, rn, partition, "offset", broker_time, c AS total FROM t WHERE rn = 1
+  UNION ALL
+  SELECT t.customer_id, t.rn, t.partition, t."offset", t.broker_time,
+         CASE WHEN r.total > 100000 THEN t.c ELSE r.total + t.c END
+  FROM r JOIN t ON t.customer_id = r.customer_id AND t.rn = r.rn + 1
+)
+SELECT customer_id, total / 100.0 AS total, partition, "offset", broker_time FROM r WHERE total > 100000
+"""
+
+SPEND_ALERTS_STREAM_SQL = MESSAGE_SPEND_ALERTS_SQL
+
+FRAUD_REVIEW_CUSTOMERS_SQL = f"""
+WITH alerts AS ({MESSAGE_SPEND_ALERTS_SQL}),
+a AS (SELECT customer_id, COUNT(*) AS alert_count, MIN(broker_time) AS first_alert_at FROM alerts GROUP BY 1),
+c AS (SELECT DISTINCT customer_id, name, email, country, signup_date FROM customers),
+d AS (SELECT c.customer_id, COUNT(t.transaction_id) AS total_orders,
+             CAST(COALESCE(SUM(CAST(CASE WHEN isnan(t.amount) THEN NULL ELSE t.amount END AS DECIMAL(18,2))), 0)
+                  AS DOUBLE) AS lifetime_value
+      FROM customers c LEFT JOIN (SELECT * FROM transactions WHERE status = 'completed') t
+        ON c.customer_id = t.customer_id
+      GROUP BY c.customer_id, c.name, c.email, c.country, c.signup_date)
+SELECT a.customer_id, a.alert_count, a.first_alert_at, d.total_orders, d.lifetime_value
+FROM a LEFT JOIN d ON a.customer_id = d.customer_id
+"""
+
+
 def tumbling_spend_alerts(spark: SparkSession, base_dir: str, threshold: float = alerts.WINDOW_THRESHOLD) -> DataFrame:
     """Customers whose completed payments in a 5-minute tumbling window exceed the threshold."""
     return alerts.tumbling_spend_alerts(_decoded(spark, base_dir), "5 minutes", threshold)

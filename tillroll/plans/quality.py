@@ -123,3 +123,30 @@ def check_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
 CHECK_ROW_COUNT_SQL = """
 SELECT COUNT(*) AS row_count, COUNT(*) BETWEEN 100 AND 200000 AS success FROM transactions
 """
+
+
+VALIDATION_FAILURES_SQL = f"""
+WITH r AS ({VALIDATE_TRANSACTIONS_SQL}),
+bad AS (
+  SELECT 'not_null_transaction_id' AS check_name, NULL::DOUBLE AS num, NULL::VARCHAR AS txt
+  FROM transactions WHERE transaction_id IS NULL
+  UNION SELECT 'not_null_customer_id', NULL, NULL FROM transactions WHERE customer_id IS NULL
+  UNION SELECT 'amount_positive', amount, CAST(amount AS VARCHAR) FROM transactions
+        WHERE amount IS NOT NULL AND NOT isnan(amount) AND amount <= 0
+  UNION SELECT 'country_in_set', NULL, country FROM transactions
+        WHERE country IS NOT NULL AND country NOT IN {_IN_COUNTRIES}
+  UNION SELECT 'category_in_set', NULL, category FROM transactions
+        WHERE category IS NOT NULL AND category NOT IN {_IN_CATEGORIES}
+  UNION SELECT 'status_in_set', NULL, status FROM transactions
+        WHERE status IS NOT NULL AND status NOT IN {_IN_STATUSES}
+  UNION SELECT 'unique_transaction_id', NULL, transaction_id FROM transactions
+        WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING COUNT(*) > 1
+),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY check_name ORDER BY num NULLS FIRST, txt NULLS FIRST) AS rk
+           FROM bad),
+samples AS (SELECT check_name, list(txt ORDER BY rk) AS sample_values FROM ranked WHERE rk <= 20 GROUP BY 1)
+SELECT r.check_name, r.column_name, r.unexpected_count,
+       COALESCE(samples.sample_values, CAST([] AS VARCHAR[])) AS sample_values
+FROM r LEFT JOIN samples ON r.check_name = samples.check_name
+WHERE NOT r.success
+"""
