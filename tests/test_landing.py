@@ -49,3 +49,15 @@ def test_land_writes_both_outcomes(spark, scratch):
     rejected = landing.read_rejected(spark, out)
     assert sorted(r["line_no"] for r in rejected.collect()) == [7, 8, 9, 10, 11, 13]
     assert spark.read.parquet(out).inputFiles()[0].endswith(".zstd.parquet")
+
+
+def test_csv_to_parquet_round_trip(spark, scratch):
+    from edge_rows import sales_df
+    from tillroll.sources import files
+    from tillroll.sources.tables import TRANSACTIONS_SCHEMA
+
+    files.write_csv(sales_df(spark), f"{scratch}/csv")
+    n = files.csv_to_parquet(spark, f"{scratch}/csv", f"{scratch}/pq", TRANSACTIONS_SCHEMA)
+    back = spark.read.parquet(f"{scratch}/pq")
+    assert n == 8 and back.schema == TRANSACTIONS_SCHEMA
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, sales_df(spark).collect()))

@@ -53,12 +53,19 @@ def undecodable(messages: DataFrame) -> DataFrame:
     return messages.where(~decodes()).select("topic", "partition", "offset", "broker_time", "value")
 
 
-def publish_messages(encoded: DataFrame, path: str, topic: str = "payments", partitions: int = 3) -> None:
-    """Write keyed messages to a message folder, one sub-folder per topic partition.
-
-    Messages are assigned to a topic partition by a hash of the key (NULL
-    keys spread by value), the way a keyed producer does.
+def publish_messages(
+    encoded: DataFrame, path: str, topic: str = "payments", partitions: int = 3, fmt: str = "folder", **options
+) -> None:
+    """Publish keyed messages: to a message folder, or with ``fmt="kafka"`` to a broker topic.
+
+    In a folder there is one sub-folder per topic partition; messages are
+    assigned to a partition by a hash of the key (NULL keys spread by
+    value), the way a keyed producer does.  For a broker, ``options`` carry
+    the connection settings (the broker partitions by key itself).
     """
+    if fmt == "kafka":
+        encoded.select("key", "value").write.format("kafka").option("topic", topic).options(**options).save()
+        return
     part = F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(partitions)).cast("int")
     (
         encoded.select(F.lit(topic).alias("topic"), part.alias("partition"), "key", "value")

@@ -74,6 +74,11 @@ def spend_alerts_stream(messages: DataFrame, threshold: float = SPEND_THRESHOLD)
     )
 
 
+def with_payment_watermark(events: DataFrame, delay: str = "5 seconds") -> DataFrame:
+    """Event-time watermark trailing the latest decoded event time by ``delay``."""
+    return events.withWatermark("event_time", delay)
+
+
 def window_spend_alerts_stream(
     messages: DataFrame,
     size: str = "5 minutes",
@@ -88,7 +93,7 @@ def window_spend_alerts_stream(
     dropped.  The status test sits inside the aggregates so that every
     decoded event advances the watermark.
     """
-    events = decode_payment_messages(messages).withWatermark("event_time", delay)
+    events = with_payment_watermark(decode_payment_messages(messages), delay)
     return window_alerts_from_totals(window_totals(events, size, slide), threshold)
 
 
@@ -102,12 +107,14 @@ class StreamRun:
     batches: int
 
 
-def run_to_sink(stream: DataFrame, sink: str, checkpoint: str, query_name: str | None = None) -> StreamRun:
-    """Process everything available now, appending to a Parquet sink, then stop."""
-    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+def run_to_sink(
+    stream: DataFrame, sink: str, checkpoint: str, query_name: str | None = None, fmt: str = "parquet"
+) -> StreamRun:
+    """Process everything available now, appending to a sink (Parquet by default, or console), then stop."""
+    writer = stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    query = writer.trigger(availableNow=True).start(sink)
+    query = writer.trigger(availableNow=True).start(sink) if fmt != "console" else writer.trigger(availableNow=True).start()
     query.awaitTermination()
     dropped = 0
     batches = 0
