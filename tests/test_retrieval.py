@@ -111,3 +111,16 @@ def test_context_and_prompt_layout(spark):
     qs = spark.createDataFrame([(1, "Why?")], "question_id long, question string")
     prompt = R.build_prompts(R.assemble_context(hits), qs).first()["prompt"]
     assert "Policy Excerpts:\n" + ctx + "\n\nQuestion: Why?" in prompt
+
+
+def test_approximate_gives_k_rows_when_lists_are_small(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(50, 4)).astype("float32").tolist()
+    rows = [(i, v) for i, v in enumerate(x)] + [(100, None), (101, [0.0, 1.0])]
+    df = spark.createDataFrame(rows, "query_id long, vec array<float>")
+    items = df.withColumnRenamed("query_id", "item_id")
+    out = R.nearest_approximate(df, items, 3, exclude_self=True, lists=20, probes=1)
+    per_query = {r["query_id"]: r["count"] for r in out.groupBy("query_id").count().collect()}
+    assert all(per_query.get(i) == 3 for i in range(50))
+    assert 100 not in per_query
+    assert per_query.get(101, 0) == 0
