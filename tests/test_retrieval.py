@@ -124,3 +124,13 @@ def test_approximate_gives_k_rows_when_lists_are_small(spark):
     assert all(per_query.get(i) == 3 for i in range(50))
     assert 100 not in per_query
     assert per_query.get(101, 0) == 0
+
+
+def test_index_reports_chunk_counts(spark, scratch):
+    from tillroll.plans import retrieval as plans
+
+    docs = _docs(spark, ["a" * 600, "", "b" * 10])
+    stored, _, counts = plans.build_index(spark, docs, f"{scratch}/idx")
+    assert {r["source"]: r["chunks"] for r in counts.collect()} == {"s0": 3, "s1": 0, "s2": 1}
+    assert stored.columns == ["id", "document", "source", "chunk_index", "embedding"]
+    assert stored.count() == 4
