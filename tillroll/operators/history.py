@@ -46,7 +46,30 @@ def _schema_log(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.schema(SCHEMA_LOG_SCHEMA).parquet(path) if path_exists(spark, path) else None
 
 
+def _log_rows(spark: SparkSession, root: str) -> list:
+    """The load log (one small row per load), oldest first; empty when the table does not exist."""
+    log = _log(spark, root)
+    return [] if log is None else sorted(log.collect(), key=lambda r: r["load_id"])
+
+
+def _require(rows: list, root: str) -> list:
+    if not rows:
+        raise FileNotFoundError(f"no versioned table at {root}")
+    return rows
+
+
+def _newest_schema(spark: SparkSession, root: str, rows: list) -> T.StructType:
+    last = rows[-1]
+    changes = _schema_log(spark, root)
+    if changes is not None:
+        latest = max(changes.collect(), key=lambda r: r["change_id"], default=None)
+        if latest is not None and latest["after_load_id"] >= last["load_id"]:
+            return T.StructType.fromJson(json.loads(latest["schema"]))
+    return T.StructType.fromJson(json.loads(last["schema"]))
+
+
 def _write_load(df: DataFrame, root: str, load_id: int, committed_at: dt.datetime, schema: T.StructType) -> int:
+    """Write the load's partition, then its log row (the commit)."""
     spark = df.sparkSession
     obs = Observation(f"load_{load_id}")
     aligned = df.select(
@@ -66,49 +89,34 @@ def _write_load(df: DataFrame, root: str, load_id: int, committed_at: dt.datetim
 
 def current_schema(spark: SparkSession, root: str) -> T.StructType:
     """The newest logged schema (from the last schema change or the last load)."""
-    log = _log(spark, root)
-    if log is None:
-        raise FileNotFoundError(f"no versioned table at {root}")
-    last = log.orderBy(F.desc("load_id")).select("load_id", "schema").first()
-    changes = _schema_log(spark, root)
-    if changes is not None:
-        ch = changes.orderBy(F.desc("change_id")).select("after_load_id", "schema").first()
-        if ch is not None and ch["after_load_id"] >= last["load_id"]:
-            return T.StructType.fromJson(json.loads(ch["schema"]))
-    return T.StructType.fromJson(json.loads(last["schema"]))
+    return _newest_schema(spark, root, _require(_log_rows(spark, root), root))
 
 
 def initial_load(df: DataFrame, root: str, committed_at: dt.datetime) -> int:
     """Create the table with its first load; fails if the table already exists."""
-    spark = df.sparkSession
-    if _log(spark, root) is not None:
+    if _log(df.sparkSession, root) is not None:
         raise TableExists(root)
-    schema = T.StructType([f for f in df.schema.fields])
-    return _write_load(df, root, 1, committed_at, schema)
+    return _write_load(df, root, 1, committed_at, T.StructType(list(df.schema.fields)))
 
 
 def append_load(df: DataFrame, root: str, committed_at: dt.datetime) -> int:
     """Append ``df`` as the next load (a new version); no de-duplication."""
     spark = df.sparkSession
-    log = _log(spark, root)
-    if log is None:
-        raise FileNotFoundError(f"no versioned table at {root}")
-    next_id = int(log.agg(F.max("load_id")).first()[0]) + 1
-    return _write_load(df, root, next_id, committed_at, current_schema(spark, root))
+    rows = _require(_log_rows(spark, root), root)
+    return _write_load(df, root, rows[-1]["load_id"] + 1, committed_at, _newest_schema(spark, root, rows))
 
 
 def add_column(spark: SparkSession, root: str, name: str, data_type: str, changed_at: dt.datetime | None = None) -> None:
     """Widen the table's schema; no data file is rewritten and no version is added."""
-    schema = current_schema(spark, root)
+    rows = _require(_log_rows(spark, root), root)
+    schema = _newest_schema(spark, root, rows)
     if name in schema.fieldNames():
         raise ValueError(f"column {name} exists")
     wider = T.StructType(schema.fields + [T.StructField(name, T.DataType.fromDDL(data_type))])
-    log = _log(spark, root)
-    last = int(log.agg(F.max("load_id")).first()[0])
     changes = _schema_log(spark, root)
-    change_id = 1 if changes is None else int(changes.agg(F.max("change_id")).first()[0]) + 1
+    change_id = 1 if changes is None else max(r["change_id"] for r in changes.collect()) + 1
     when = changed_at or dt.datetime.now(dt.timezone.utc)
-    entry = spark.createDataFrame([(change_id, last, when, wider.json())], SCHEMA_LOG_SCHEMA)
+    entry = spark.createDataFrame([(change_id, rows[-1]["load_id"], when, wider.json())], SCHEMA_LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{root}/_schema")
 
 
@@ -120,31 +128,25 @@ def _read_loads(spark: SparkSession, root: str, load_ids: list[int], schema: T.S
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """All logged loads, read with the newest schema; unlogged partitions stay invisible."""
-    log = _log(spark, root)
-    if log is None:
-        raise FileNotFoundError(f"no versioned table at {root}")
-    ids = [r[0] for r in log.select("load_id").collect()]
-    return _read_loads(spark, root, ids, current_schema(spark, root))
+    rows = _require(_log_rows(spark, root), root)
+    return _read_loads(spark, root, [r["load_id"] for r in rows], _newest_schema(spark, root, rows))
 
 
 def read_as_of_version(spark: SparkSession, root: str, load_id: int) -> DataFrame:
     """Loads 1..``load_id`` with the schema logged for that load (partition-pruned)."""
-    log = _log(spark, root)
-    if log is None:
-        raise FileNotFoundError(f"no versioned table at {root}")
-    rows = log.where(F.col("load_id") <= load_id).select("load_id", "schema").collect()
-    if not any(r["load_id"] == load_id for r in rows):
+    rows = [r for r in _require(_log_rows(spark, root), root) if r["load_id"] <= load_id]
+    if not rows or rows[-1]["load_id"] != load_id:
         raise ValueError(f"no load {load_id}")
-    schema = next(T.StructType.fromJson(json.loads(r["schema"])) for r in rows if r["load_id"] == load_id)
+    schema = T.StructType.fromJson(json.loads(rows[-1]["schema"]))
     return _read_loads(spark, root, [r["load_id"] for r in rows], schema)
 
 
 def version_at(spark: SparkSession, root: str, at: dt.datetime) -> int:
     """The last load committed at or before ``at`` (commit time, not sale time)."""
+    at_utc = at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
     log = _log(spark, root)
     if log is None:
         raise FileNotFoundError(f"no versioned table at {root}")
-    at_utc = at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
     v = log.where(F.col("committed_at") <= F.lit(at_utc)).agg(F.max("load_id")).first()[0]
     if v is None:
         raise NoVersionAtTime(f"no load committed at or before {at.isoformat()}")
