@@ -204,11 +204,25 @@ WHERE "timestamp" >= TIMESTAMP '2025-04-01 00:00:00' AND "timestamp" < TIMESTAMP
 
 
 def sort_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All sales numbered 1..n by time (NULL last), then transaction id."""
-    order = [F.asc_nulls_last("timestamp"), F.asc_nulls_last("transaction_id")]
+    """All sales numbered 1..n by time (NULL last), then transaction id.
+
+    The remaining columns break any further tie, so the numbering is the
+    same on every run.
+    """
+    rest = ["customer_id", "product_id", "category", "amount", "quantity", "status", "country", "payment_method"]
+    order = [F.asc_nulls_last(c) for c in ["timestamp", "transaction_id", *rest]]
     return ordering.with_position(tables.transactions(spark, base_dir), order, "position")
 
 
+SORT_TRANSACTIONS_SQL = f"""
+SELECT {_TX_LIST},
+       ROW_NUMBER() OVER (ORDER BY "timestamp" NULLS LAST, transaction_id NULLS LAST, customer_id NULLS LAST,
+                          product_id NULLS LAST, category NULLS LAST, amount NULLS LAST, quantity NULLS LAST,
+                          status NULLS LAST, country NULLS LAST, payment_method NULLS LAST) AS position
+FROM transactions
+"""
+
+
 def preview_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """A few sales rows for inspection."""
     return ordering.preview(tables.transactions(spark, base_dir), n)
