@@ -119,3 +119,24 @@ def test_nightly_job_leaves_outputs_on_failed_gate(spark, sf001, scratch):
     run2 = nightly.run_nightly(tx, f"{scratch}/out", f"{scratch}/s2", raise_on_failure=False)
     assert not run2.published and "valid_categories" in run2.failed
     assert spark.read.parquet(f"{scratch}/out/daily_revenue").count() == before
+
+
+def test_build_marts_publishes_only_when_tests_pass(spark, scratch):
+    from edge_rows import customers_df, sales_df
+    from tillroll.plans import marts
+
+    good = marts.build_marts_job(spark, {"raw_transactions": sales_df(spark), "raw_customers": customers_df(spark)},
+                                 f"{scratch}/marts")
+    assert good.failed == [] and set(good.published) == {"fct_daily_revenue", "dim_customers", "agg_daily_revenue"}
+    recon = spark.read.parquet(f"{scratch}/marts/mart_reconciliation").first()
+    assert recon["matches"] and recon["mart_revenue"] == 2740.0
+    before = spark.read.parquet(f"{scratch}/marts/agg_daily_revenue").count()
+    bad_sales = sales_df(spark).unionByName(sales_df(spark))  # repeated ids break the unique test
+    try:
+        marts.build_marts_job(spark, {"raw_transactions": bad_sales, "raw_customers": customers_df(spark)},
+                              f"{scratch}/marts")
+    except quality.GateFailed as e:
+        assert "stg_transactions.transaction_id:unique" in str(e)
+    else:
+        raise AssertionError("build did not fail")
+    assert spark.read.parquet(f"{scratch}/marts/agg_daily_revenue").count() == before

@@ -201,8 +201,9 @@ def build_marts_job(
     """Raw tables to staging views, tests, and (only if all pass) published marts.
 
     ``sources`` maps ``raw_transactions`` and ``raw_customers`` to DataFrames.
-    Marts are written under ``out``, each replacing its earlier table.  When a
-    test fails nothing is published and ``GateFailed`` names every failed
+    Marts are written under ``out``, each replacing its earlier table, and
+    the mart's revenue is reconciled with completed raw revenue (written as
+    ``mart_reconciliation``).  When a test fails nothing is published and ``GateFailed`` names every failed
     test (unless ``raise_on_failure`` is false, in which case the outcome
     carries the failures).
     """
@@ -219,7 +220,9 @@ def build_marts_job(
     fct = catalog.materialize(agg.fct_daily_revenue(stg_tx), "fct_daily_revenue", "table", out)
     dim = catalog.materialize(agg.dim_customers(stg_c, stg_tx), "dim_customers", "table", out)
     mart = catalog.materialize(agg.agg_daily_revenue(fct), "agg_daily_revenue", "table", out)
-    recon = reconcile_mart_frames(mart, spark.table("raw_transactions"))
+    recon = catalog.materialize(
+        reconcile_mart_frames(mart, spark.table("raw_transactions")), "mart_reconciliation", "table", out
+    )
     return MartBuild(report, [], {"fct_daily_revenue": fct, "dim_customers": dim, "agg_daily_revenue": mart}, recon)
 
 

@@ -59,6 +59,11 @@ def run_nightly(tx: DataFrame, out: str, scratch: str, raise_on_failure: bool =
     if published:
         files.write_parquet(cleaned, f"{out}/cleaned")
         files.write_parquet(staged, f"{out}/daily_revenue")
+        spark = tx.sparkSession
+        run_row = [(profile["total_rows"], rows_cleaned, revenue_rows, profile["first_ts"], profile["last_ts"])]
+        spark.createDataFrame(
+            run_row, "rows_loaded bigint, rows_cleaned bigint, revenue_rows bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
+        ).write.mode("overwrite").parquet(f"{out}/run_summary")
     elif raise_on_failure:
         raise quality.GateFailed(failed)
     return NightlyRun(profile, profile["total_rows"], rows_cleaned, revenue_rows, staged, report, failed, published)

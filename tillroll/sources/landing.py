@@ -87,7 +87,10 @@ def land_exports(lines: DataFrame, out: str, codec: str = "zstd") -> None:
     Landed rows carry the ten typed columns plus file name and line number;
     rejected rows carry file name, line number and the raw line.
     """
-    parsed = parse_lines(lines).where(F.col("_outcome").isin("landed", "rejected"))
+    # Header and empty lines are dropped on the raw columns first: a filter
+    # on the parsed outcome would be pushed below the parse and repeat it.
+    data_lines = lines.where((F.col("line_no") != 1) & (_text() != ""))
+    parsed = parse_lines(data_lines)
     landed = F.col("_outcome") == "landed"
     cols = [F.when(landed, F.col(c)).alias(c) for c in TRANSACTION_COLUMNS]
     out_df = parsed.select(
