@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import is_status
 from ..functions.money import cents, cents_to_money
+from .ordering import range_partitions
 
 SPEND_THRESHOLD = 1000.0
 WINDOW_THRESHOLD = 500.0
@@ -125,7 +126,7 @@ def spend_alerts(
         usable = usable.where(F.col(c).isNotNull())
     cols = list(dict.fromkeys([key, *order, *keep]))
     slim = usable.select(*[F.col(c) for c in cols], cents(amount).alias("_cents"))
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(slim)
     ordered = slim.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order).checkpoint(eager=True)
     key_type = slim.schema[key].dataType.simpleString()
     pairs = ordered.select(key, "_cents")

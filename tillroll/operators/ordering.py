@@ -13,6 +13,19 @@ def sort_by(df: DataFrame, *keys: Column) -> DataFrame:
     return df.orderBy(*keys)
 
 
+# Rows per range partition when a sort sizes its own partitions.
+ROWS_PER_PARTITION = 2_000_000
+
+
+def range_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partitions for a range-partitioned pass: enough that none exceeds ``rows_per_partition``.
+
+    Never fewer than the session's shuffle partitions; costs one count.
+    """
+    default = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(default, -(-df.count() // rows_per_partition))
+
+
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number rows 1..n in a global order without moving them to one task.
 
@@ -23,7 +36,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     partitioning.
     """
     sorted_df = (
-        df.orderBy(*order)
+        df.repartitionByRange(range_partitions(df), *order)
+        .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
         .checkpoint(eager=True)
