@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 from tillroll.operators import alerts
 
 
-def reference(rows, threshold_cents=100000):
+def rule_by_row(rows, threshold_cents=100000):
     totals, out = {}, []
     for i, (key, cents) in enumerate(rows):
         t = totals.get(key, 0) + cents
@@ -23,7 +23,7 @@ def test_scan_matches_row_by_row_rule(rows):
     cents = [rows[i][1] for i in ordered]
     idx, totals = alerts.resetting_total_scan(keys, cents, 100000, {})
     got = sorted((ordered[i], t) for i, t in zip(idx, totals))
-    assert got == sorted(reference(rows))
+    assert got == sorted(rule_by_row(rows))
 
 
 @settings(max_examples=10, deadline=None)
@@ -33,7 +33,7 @@ def test_spark_operator_matches_rule(spark, rows):
     df = spark.createDataFrame(data, "k string, seq long, amount double")
     got = sorted((r["seq"], r["total"]) for r in alerts.spend_alerts(df, "k", ["seq"], "amount", ["seq"], partitions=3).collect())
     # rows with a NULL key are skipped; other keys are independent of them
-    want = sorted((i, t / 100.0) for i, t in reference(rows) if rows[i][0] is not None)
+    want = sorted((i, t / 100.0) for i, t in rule_by_row(rows) if rows[i][0] is not None)
     assert got == want
 
 
@@ -49,7 +49,7 @@ def test_hot_key_split_over_partitions_matches_rule(spark):
     df = spark.createDataFrame(data, "k string, seq long, amount double")
     out = alerts.spend_alerts(df, "k", ["seq"], "amount", ["seq"], partitions=8)
     got = sorted((r["seq"], r["total"]) for r in out.collect())
-    want = sorted((i, t / 100.0) for i, t in reference(rows))
+    want = sorted((i, t / 100.0) for i, t in rule_by_row(rows))
     assert got == want
     spread = df.repartitionByRange(8, "k", "seq").where("k = 'hot'").rdd.glom().map(len).collect()
     assert sum(1 for n in spread if n) > 1
