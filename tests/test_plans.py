@@ -55,3 +55,21 @@ def test_dimension_pre_aggregates_sales_before_join(spark, sf001):
     join_at = p.index("Join LeftOuter")
     assert "Aggregate [customer_id" in p[join_at:]
     assert spark_plan
+
+
+def test_as_of_version_read_prunes_load_partitions(spark, scratch):
+    import datetime as dt
+
+    from edge_rows import sales_df
+    from tillroll.operators import history
+
+    tx = sales_df(spark)
+    root = f"{scratch}/h"
+    utc = dt.timezone.utc
+    history.initial_load(staging.filter_month(tx, 2025, 1), root, dt.datetime(2025, 2, 1, tzinfo=utc))
+    history.append_load(staging.filter_month(tx, 2025, 2), root, dt.datetime(2025, 3, 1, tzinfo=utc))
+    history.append_load(staging.filter_month(tx, 2025, 3), root, dt.datetime(2025, 4, 1, tzinfo=utc))
+    df = history.read_as_of_version(spark, root, 2)
+    p = plan(df)
+    assert "PartitionFilters: [" in p and "load_id" in p.split("PartitionFilters: [")[1].split("]")[0]
+    assert df.count() == 5
