@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,18 +48,27 @@ def spend_alerts_stream(messages: DataFrame, threshold: float = SPEND_THRESHOLD)
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         total = int(state.get[0]) if state.exists else 0
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL_ORDER, kind="mergesort")
-        hits_idx, hits_total = [], []
+        frames = list(batches)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         amounts = pdf["_cents"].to_numpy(dtype="int64")
-        for i in range(len(amounts)):
-            total += int(amounts[i])
+        if len(amounts) > 1:
+            # arrival order: broker time, then partition, then offset
+            order = np.lexsort(
+                (pdf["offset"].to_numpy(), pdf["partition"].to_numpy(), pdf["broker_time"].to_numpy())
+            )
+            amounts = amounts[order]
+        else:
+            order = np.arange(len(amounts))
+        hits_idx, hits_total = [], []
+        for i, a in enumerate(amounts.tolist()):
+            total += a
             if total > threshold_cents:
                 hits_idx.append(i)
                 hits_total.append(total)
                 total = 0
         state.update((total,))
         if hits_idx:
-            hit = pdf.iloc[hits_idx][["customer_id", "partition", "offset", "broker_time"]].copy()
+            hit = pdf.iloc[order[hits_idx]][["customer_id", "partition", "offset", "broker_time"]].copy()
             hit["_total_cents"] = hits_total
             yield hit
 
