@@ -61,3 +61,44 @@ def test_csv_to_parquet_round_trip(spark, scratch):
     back = spark.read.parquet(f"{scratch}/pq")
     assert n == 8 and back.schema == TRANSACTIONS_SCHEMA
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, sales_df(spark).collect()))
+
+
+def _python_land(file_name, line_no, line):
+    """Brute-force reading of one export line with Python's csv module."""
+    import csv
+    import re
+
+    text = line[:-1] if line.endswith("\r") else line
+    if line_no == 1 or text == "":
+        return "skip", None
+    fields = next(csv.reader([text]))
+    if len(fields) != 10:
+        return "rejected", None
+    vals = [f if f != "" else None for f in fields]
+    tid, cid, pid, cat, amount, qty, ts, status, country, pay = vals
+    ok = tid is not None
+    ok = ok and (amount is None or re.fullmatch(r"-?([0-9]+(\.[0-9]*)?|\.[0-9]+)", amount) is not None)
+    ok = ok and (qty is None or (re.fullmatch(r"-?[0-9]+", qty) is not None and -2**31 <= int(qty) < 2**31))
+    when = None
+    if ts is not None:
+        try:
+            when = dt.datetime.strptime(ts, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            ok = False
+        ok = ok and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", ts) is not None
+    if not ok:
+        return "rejected", None
+    row = (tid, cid, pid, cat, float(amount) if amount is not None else None,
+           int(qty) if qty is not None else None, when, status, country, pay, file_name, line_no)
+    return "landed", row
+
+
+def test_landing_matches_python_csv_reading_on_export_lines(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/landing_lines.parquet")
+    want = [_python_land(*r) for r in lines.collect()]
+    landed = sorted(row for kind, row in want if kind == "landed")
+    got = sorted(tuple(r) for r in landing.parse_lines(lines).where("_outcome = 'landed'").drop("line", "_outcome").collect())
+    assert got == landed
+    rejected = sum(1 for kind, _ in want if kind == "rejected")
+    counts = landing.landing_counts(lines).agg({"rejected": "sum"}).first()[0]
+    assert counts == rejected
