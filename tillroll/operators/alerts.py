@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import is_status
 from ..functions.money import cents, cents_to_money
+from ..session import checkpointed
 from .ordering import range_partitions
 
 SPEND_THRESHOLD = 1000.0
@@ -127,7 +128,7 @@ def spend_alerts(
     cols = list(dict.fromkeys([key, *order, *keep]))
     slim = usable.select(*[F.col(c) for c in cols], cents(amount).alias("_cents"))
     n = partitions or range_partitions(slim)
-    ordered = slim.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order).checkpoint(eager=True)
+    ordered = checkpointed(slim.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order))
     key_type = slim.schema[key].dataType.simpleString()
     pairs = ordered.select(key, "_cents")
 

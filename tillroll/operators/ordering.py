@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 
 def sort_by(df: DataFrame, *keys: Column) -> DataFrame:
     """Total order by the given column orderings (use asc/desc_nulls_* forms)."""
@@ -40,8 +42,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    sorted_df = checkpointed(sorted_df)
     sizes = sorted_df.groupBy("_pid").agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -17,7 +17,7 @@ from ..functions.columns import is_status
 from ..functions.money import cents, cents_to_money
 from ..operators import aggregates as agg
 from ..operators import history, staging
-from ..session import fresh_dir
+from ..session import checkpointed, fresh_dir
 from ..sources import tables
 
 UTC = dt.timezone.utc
@@ -162,7 +162,7 @@ def table_data_files(spark: SparkSession, base_dir: str) -> DataFrame:
     history.append_load(staging.filter_month(tx, 2025, 2), root, DEFAULT_COMMITS[1])
     history.append_load(staging.filter_month(tx, 2025, 3), root, DEFAULT_COMMITS[2])
     before = history.data_files(spark, root).withColumn("phase", F.lit("before_add_column"))
-    before = before.checkpoint(eager=True)
+    before = checkpointed(before)
     history.add_column(spark, root, "discount_pct", "double", DEFAULT_COMMITS[2])
     after = history.data_files(spark, root).withColumn("phase", F.lit("after_add_column"))
     both = before.unionByName(after)

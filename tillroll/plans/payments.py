@@ -193,7 +193,7 @@ def _replay(spark: SparkSession, base_dir: str, run, parts: int = 2, slices: int
     """Publish the stored log in arrival-ordered slices and run ``run`` over it in ``parts`` restarts."""
     root = fresh_dir(spark, "payment_stream")
     log = _messages(spark, base_dir)
-    numbered = ordering.with_position(log, ARRIVAL, "_pos").checkpoint(eager=True)
+    numbered = ordering.with_position(log, ARRIVAL, "_pos")
     total = numbered.count()
     per_part = max(1, -(-total // parts))
     sink, ckpt, feed = f"{root}/sink", f"{root}/checkpoint", f"{root}/messages"

@@ -85,7 +85,7 @@ def publish_in_arrival_order(messages: DataFrame, path: str, slices: int, order:
     """
     from ..operators.ordering import with_position
 
-    numbered = with_position(messages, order, "_pos").checkpoint(eager=True)
+    numbered = with_position(messages, order, "_pos")
     total = numbered.count()
     step = max(1, -(-total // slices))
     for i in range(slices):
