@@ -190,20 +190,28 @@ FROM decoded
 
 
 def _replay(spark: SparkSession, base_dir: str, run, parts: int = 2, slices: int = 6):
-    """Publish the stored log in arrival-ordered slices and run ``run`` over it in ``parts`` restarts."""
+    """Publish the stored log in arrival-ordered slices and run ``run`` over it in ``parts`` restarts.
+
+    Each part appends its slices to the message folder and resumes the query
+    from its checkpoint.  Per-run metrics (micro-batches, events dropped by
+    the watermark) are written beside the sink as ``run_metrics``.
+    """
     root = fresh_dir(spark, "payment_stream")
-    log = _messages(spark, base_dir)
-    numbered = ordering.with_position(log, ARRIVAL, "_pos")
+    numbered = ordering.with_position(_messages(spark, base_dir), ARRIVAL, "_pos")
     total = numbered.count()
     per_part = max(1, -(-total // parts))
     sink, ckpt, feed = f"{root}/sink", f"{root}/checkpoint", f"{root}/messages"
-    dropped = 0
+    metrics = []
     for p in range(parts):
         piece = numbered.where((F.col("_pos") > p * per_part) & (F.col("_pos") <= (p + 1) * per_part)).drop("_pos")
         messages.publish_in_arrival_order(piece, feed, max(1, slices // parts), ARRIVAL)
         stream = stream_alerts.read_message_stream(spark, feed, files_per_batch=1)
-        dropped += stream_alerts.run_to_sink(run(stream), sink, ckpt).dropped_by_watermark
-    return spark.read.parquet(sink), dropped
+        done = stream_alerts.run_to_sink(run(stream), sink, ckpt)
+        metrics.append((p + 1, done.batches, done.dropped_by_watermark))
+    spark.createDataFrame(metrics, "run int, micro_batches int, dropped_by_watermark long").write.mode(
+        "overwrite"
+    ).parquet(f"{root}/run_metrics")
+    return spark.read.parquet(sink), sum(m[2] for m in metrics)
 
 
 def spend_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
