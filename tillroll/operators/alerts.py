@@ -4,7 +4,9 @@ Resetting total: per customer, in a given order, amounts are added to a
 running total kept in whole cents; when the total goes strictly above the
 threshold an alert is emitted with that total and the total restarts at 0
 (the overshoot is discarded).  Each alert depends on the previous one, so
-this is not a window sum; it runs as an ordered scan per customer.
+this is not a window sum; it runs as an ordered scan over rows sorted by
+customer, split over range partitions with exact hand-over of each
+customer's running total between partitions.
 
 Window alerts: per customer and event-time window, the total of completed
 payments; windows whose total is strictly above the threshold are alerts.
@@ -41,14 +43,15 @@ def resetting_total_scan(keys: np.ndarray, amounts: np.ndarray, threshold_cents:
     totals: list[int] = []
     current_key = None
     total = 0
-    for i in range(len(amounts)):
-        k = keys[i]
+    key_list = keys.tolist() if hasattr(keys, "tolist") else list(keys)
+    amount_list = amounts.tolist() if hasattr(amounts, "tolist") else list(amounts)
+    for i, (k, a) in enumerate(zip(key_list, amount_list)):
         if k != current_key:
             if current_key is not None:
                 start[current_key] = total
             current_key = k
             total = start.get(k, 0)
-        total += int(amounts[i])
+        total += a
         if total > threshold_cents:
             idx.append(i)
             totals.append(total)
