@@ -94,12 +94,14 @@ def test_strip_matches_python(spark):
     assert [r[0] for r in df.select(strip("s")).collect()] == [s.strip() for s in samples]
 
 
-def test_encoder_equal_texts_equal_vectors(spark):
+@pytest.mark.parametrize("lsa_buckets", [None, 64])
+def test_encoder_equal_texts_equal_vectors(spark, lsa_buckets):
     docs = _docs(spark, ["annual leave policy", "laptop loan rules", "annual leave policy", ""])
-    enc = R.TextEncoder(dim=32).fit(docs, "text")
+    enc = R.TextEncoder(dim=32, lsa_buckets=lsa_buckets).fit(docs, "text")
     vecs = [r["embedding"] for r in enc.transform(docs, "text").orderBy("source").collect()]
     assert all(len(v) == 32 for v in vecs)
     assert vecs[0] == vecs[2] and vecs[0] != vecs[1]
+    assert all(v == 0.0 for v in vecs[3])
 
 
 def test_context_and_prompt_layout(spark):
