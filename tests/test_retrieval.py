@@ -136,3 +136,15 @@ def test_index_reports_chunk_counts(spark, scratch):
     assert {r["source"]: r["chunks"] for r in counts.collect()} == {"s0": 3, "s1": 0, "s2": 1}
     assert stored.columns == ["id", "document", "source", "chunk_index", "embedding"]
     assert stored.count() == 4
+
+
+@pytest.mark.parametrize("n,dim,block", [(7, 3, 2), (40, 5, 16), (300, 8, 64)])
+def test_block_search_matches_brute_force_on_grid_ties(spark, n, dim, block):
+    rng = np.random.default_rng(n)
+    # integer grid points: many exact distance ties, broken by id
+    x = rng.integers(0, 3, size=(n, dim)).astype("float32")
+    q = _vectors(spark, x.tolist(), "query_id")
+    items = _vectors(spark, x.tolist(), "item_id")
+    got = R.nearest(q, items, 3, exclude_self=True, block_rows=block).orderBy("query_id", "rank").collect()
+    want = brute(x.astype("float64"), x.astype("float64"), 3, True)
+    assert [(r[0], r[1], r[2]) for r in got] == [(a, b, c) for a, b, c, _ in want]
