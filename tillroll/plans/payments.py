@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import aggregates as agg
 from ..operators import alerts, ordering, staging
-from ..session import fresh_dir
+from ..session import checkpointed, fresh_dir
 from ..sources import messages, tables
 from ..streaming import alerts as stream_alerts
 
@@ -233,14 +233,23 @@ def sliding_spend_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def fraud_review_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Customers with running-spend alerts: alert count, first alert and dimension totals."""
-    alerted = message_spend_alerts(spark, base_dir).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("alert_count"), F.min("broker_time").alias("first_alert_at")
+    """Customers with running-spend alerts: alert count, first alert and dimension totals.
+
+    Alerts are computed once and kept (checkpointed); customers and sales
+    are narrowed to the alerted customers before the dimension totals are
+    built, so the dimension is only aggregated where it is needed.
+    """
+    alerted = checkpointed(
+        message_spend_alerts(spark, base_dir)
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("alert_count"), F.min("broker_time").alias("first_alert_at"))
+    )
+    ids = alerted.select("customer_id")
+    customers = staging.stg_customers(tables.customers(spark, base_dir)).join(ids, "customer_id", "left_semi")
+    sales = staging.stg_transactions(tables.transactions(spark, base_dir)).join(ids, "customer_id", "left_semi")
+    dim = agg.dim_customers(customers, sales).groupBy("customer_id").agg(
+        F.max("total_orders").alias("total_orders"), F.max("lifetime_value").alias("lifetime_value")
     )
-    dim = agg.dim_customers(
-        staging.stg_customers(tables.customers(spark, base_dir)),
-        staging.stg_transactions(tables.transactions(spark, base_dir)),
-    ).groupBy("customer_id").agg(F.max("total_orders").alias("total_orders"), F.max("lifetime_value").alias("lifetime_value"))
     return alerted.join(dim, "customer_id", "left").select(
         "customer_id", "alert_count", "first_alert_at", "total_orders", "lifetime_value"
     )
