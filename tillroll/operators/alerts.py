@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import is_status
 from ..functions.money import cents, cents_to_money
-from ..session import checkpointed
+from ..session import checkpointed, ship_package
 from .ordering import range_partitions
 
 SPEND_THRESHOLD = 1000.0
@@ -124,6 +124,7 @@ def spend_alerts(
     from . import segments as seg
 
     spark = df.sparkSession
+    ship_package(spark)
     threshold_cents = int(round(threshold * 100))
     usable = df.where(F.col(key).isNotNull() & cents(amount).isNotNull())
     for c in order:

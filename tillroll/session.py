@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _OWN_ROOT: dict[int, str] = {}
+_SHIPPED: set[str] = set()
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tillroll") -> SparkSession:
@@ -72,3 +73,30 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root for one job run."""
     return f"{shared_root(spark)}/tillroll/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tillroll`` importable by the Python workers that run its pandas functions.
+
+    Pandas functions refer to this package's helpers, so executors must be
+    able to import it.  When the package is not installed on the executors
+    (an ad-hoc session, or a driver that found it on its own path), a zip of
+    its sources is added with ``addPyFile`` once per application.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="tillroll-py-"), "tillroll.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, base))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..functions.money import cents, cents_to_money
 from ..operators.alerts import SPEND_THRESHOLD, WINDOW_THRESHOLD, window_alerts_from_totals, window_totals
 from ..sources.messages import decode_payment_messages
+from ..session import ship_package
 from ..sources.tables import PAYMENT_MESSAGES_SCHEMA
 
 ARRIVAL_ORDER = ["broker_time", "partition", "offset"]
@@ -42,6 +43,7 @@ def spend_alerts_stream(messages: DataFrame, threshold: float = SPEND_THRESHOLD)
     and never expires.  Within a micro-batch a customer's messages are
     sorted by arrival (broker time, partition, offset) before the rule runs.
     """
+    ship_package(messages.sparkSession)
     threshold_cents = int(round(threshold * 100))
     events = decode_payment_messages(messages).where(F.col("customer_id").isNotNull() & F.col("amount").isNotNull())
     slim = events.select("customer_id", cents("amount").alias("_cents"), *ARRIVAL_ORDER)
