@@ -100,3 +100,50 @@ def test_monthly_versions_accumulate(spark, scratch):
 
 def test_edge_rows_match_fixture():
     assert len(SALES) == 8 and ts("2025-01-15 10:00:00").hour == 10
+
+
+def _odd_sales(spark):
+    extra = [
+        ("T9", "C1", "P1", None, 10.0, "2025-05-01 10:00:00", "completed", "USA"),
+        ("T10", "C1", "P1", "Books", 0.0, "2025-05-02 10:00:00", "completed", "USA"),
+        ("T11", "C1", "P1", "Books", float("nan"), "2025-05-03 10:00:00", "completed", "USA"),
+    ]
+    return sales_df(spark, SALES + extra)
+
+
+def test_null_category_kept_by_fact_dropped_by_summary(spark):
+    tx = _odd_sales(spark)
+    fct = agg.fct_daily_revenue(staging.stg_transactions(tx))
+    assert fct.where("category IS NULL").count() == 1
+    summary = agg.daily_revenue_summary(staging.clean_transactions(tx))
+    assert summary.where("category IS NULL").count() == 0
+
+
+def test_nan_amount_skipped_in_sums_and_cleaning(spark):
+    tx = _odd_sales(spark)
+    day = agg.fct_daily_revenue(staging.stg_transactions(tx)).where("sale_date = TIMESTAMP_NTZ'2025-05-03 00:00:00'")
+    r = day.first()
+    assert r["order_count"] == 1 and r["total_revenue"] is None
+    assert staging.clean_transactions(tx).where("transaction_id = 'T11'").count() == 0
+
+
+def test_checks_on_null_category_zero_and_nan(spark):
+    from tillroll.operators import quality
+
+    tx = _odd_sales(spark)
+    report = {r["check_name"]: r for r in quality.validate_transactions(tx, min_rows=1).collect()}
+    assert report["category_in_set"]["unexpected_count"] == 0  # NULL passes the set test
+    assert report["amount_positive"]["unexpected_count"] == 1  # zero fails, NaN is skipped
+    summary = agg.daily_revenue_summary(staging.clean_transactions(tx))
+    daily = {r["check_name"]: r["unexpected_count"] for r in quality.validate_daily_revenue(summary).collect()}
+    assert daily["non_negative_revenue"] == 0  # a zero-revenue day passes
+    with_null = summary.unionByName(summary.limit(1).withColumn("category", F.lit(None).cast("string")))
+    daily = {r["check_name"]: r["unexpected_count"] for r in quality.validate_daily_revenue(with_null).collect()}
+    assert daily["valid_categories"] == 1  # NULL category fails the summary check
+
+
+def test_empty_table(spark):
+    tx = sales_df(spark, [])
+    assert agg.revenue_by_category_country(tx).count() == 0
+    assert agg.segment_revenue(tx).first()["revenue"] == 0.0
+    assert alerts.spend_alerts(tx, "customer_id", ["timestamp", "transaction_id"]).count() == 0
