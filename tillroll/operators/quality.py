@@ -236,7 +236,11 @@ def validation_failures(
             for ch in checks
         ]
     )
-    row_bad = tx.select(F.explode(pairs).alias("p")).where(F.col("p").isNotNull()).select("p.*")
+    any_bad = F.lit(False)
+    for ch in checks:
+        any_bad = any_bad | F.coalesce(ch.bad, F.lit(False))
+    # only rows breaking a check are expanded, and only into their broken checks
+    row_bad = tx.where(any_bad).select(F.explode(F.filter(pairs, lambda p: p.isNotNull())).alias("p")).select("p.*")
     dup = (
         tx.groupBy("transaction_id")
         .agg(F.count(F.lit(1)).alias("_n"))
