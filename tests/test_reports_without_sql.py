@@ -72,3 +72,17 @@ def test_embeddings_share_length_and_equal_texts_match(spark):
     assert emb.select(F.size("embedding").alias("n")).distinct().count() == 1
     same = chunks.join(emb, "id").groupBy("document").agg(F.countDistinct("embedding").alias("v"))
     assert same.where("v > 1").count() == 0
+
+
+def test_daily_partitions_layout_and_rerun_replaces(spark, scratch):
+    import os
+
+    base = data_dir("sf0.01")
+    out = f"{scratch}/daily"
+    first = revenue.write_daily_partitions(spark, base, out).count()
+    second = revenue.write_daily_partitions(spark, base, out).count()
+    assert first == second == spark.read.parquet(f"{base}/transactions.parquet").count()
+    folders = [d for d in os.listdir(out) if d.startswith("sale_date=")]
+    n_days = spark.read.parquet(f"{base}/transactions.parquet").selectExpr("to_date(timestamp) AS d").distinct().count()
+    assert len(folders) == n_days
+    assert "sale_date=__HIVE_DEFAULT_PARTITION__" in folders
