@@ -44,7 +44,8 @@ def test_reconciliation_counts(spark):
 
 def test_land_writes_both_outcomes(spark, scratch):
     out = f"{scratch}/landing"
-    landing.land_exports(_lines(spark), out)
+    counts = {r["file_name"]: (r["landed"], r["rejected"]) for r in landing.land_exports(_lines(spark), out).collect()}
+    assert counts == {"a.csv": (5, 6)}
     assert landing.read_landed(spark, out).count() == 5
     rejected = landing.read_rejected(spark, out)
     assert sorted(r["line_no"] for r in rejected.collect()) == [7, 8, 9, 10, 11, 13]

@@ -81,11 +81,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def land_exports(lines: DataFrame, out: str, codec: str = "zstd") -> None:
+def land_exports(lines: DataFrame, out: str, codec: str = "zstd") -> DataFrame:
     """Parse export lines once and write ``out/outcome=landed`` and ``out/outcome=rejected``.
 
     Landed rows carry the ten typed columns plus file name and line number;
-    rejected rows carry file name, line number and the raw line.
+    rejected rows carry file name, line number and the raw line.  The landed
+    and rejected count per file is taken from the written rows, written to
+    ``out/_counts`` and returned.
     """
     # Header and empty lines are dropped on the raw columns first: a filter
     # on the parsed outcome would be pushed below the parse and repeat it.
@@ -103,6 +105,13 @@ def land_exports(lines: DataFrame, out: str, codec: str = "zstd") -> None:
     # Written straight from the scan tasks: no shuffle, so one very large
     # export file is still parsed and written by many tasks.
     out_df.write.mode("overwrite").option("compression", codec).partitionBy("outcome").parquet(out)
+    written = lines.sparkSession.read.parquet(out).select("file_name", "outcome")
+    counts = written.groupBy("file_name").agg(
+        F.count_if(F.col("outcome") == "landed").cast("long").alias("landed"),
+        F.count_if(F.col("outcome") == "rejected").cast("long").alias("rejected"),
+    )
+    counts.write.mode("overwrite").parquet(f"{out}/_counts")
+    return lines.sparkSession.read.parquet(f"{out}/_counts")
 
 
 def read_landed(spark, out: str) -> DataFrame:
