@@ -21,3 +21,43 @@ def land_csv_exports(spark: SparkSession, base_dir: str, out: str | None = None)
 def landing_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per export file: data lines, landed lines and rejected lines."""
     return landing.landing_counts(tables.read_table(spark, base_dir, "landing_lines"))
+
+
+_PARSED_LINES = r"""
+parsed AS (
+  SELECT file_name, line_no, t,
+         length(regexp_replace(t, '"[^"]*"', '', 'g')) - length(replace(regexp_replace(t, '"[^"]*"', '', 'g'), ',', '')) + 1
+           AS n_fields,
+         list_transform(regexp_extract_all(t, '(?:^|,)("[^"]*"|[^,]*)', 1),
+                        lambda f: NULLIF(regexp_replace(f, '^"(.*)"$', '\1'), '')) AS f
+  FROM (SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS t FROM landing_lines)
+  WHERE line_no <> 1 AND t <> ''
+),
+checked AS (
+  SELECT *,
+         n_fields = 10 AND f[1] IS NOT NULL
+         AND (f[5] IS NULL OR regexp_full_match(f[5], '-?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+         AND (f[6] IS NULL OR (regexp_full_match(f[6], '-?[0-9]+') AND TRY_CAST(f[6] AS INTEGER) IS NOT NULL))
+         AND (f[7] IS NULL OR (regexp_full_match(f[7], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                               AND TRY_STRPTIME(f[7], '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS valid
+  FROM parsed
+)"""
+
+LANDING_RECONCILIATION_SQL = f"""
+WITH {_PARSED_LINES}
+SELECT files.file_name, COALESCE(c.data_lines, 0) AS data_lines, COALESCE(c.landed, 0) AS landed,
+       COALESCE(c.data_lines - c.landed, 0) AS rejected
+FROM (SELECT DISTINCT file_name FROM landing_lines) files
+LEFT JOIN (SELECT file_name, COUNT(*) AS data_lines, COUNT(*) FILTER (WHERE valid) AS landed
+           FROM checked GROUP BY file_name) c
+  ON files.file_name = c.file_name
+"""
+
+LAND_CSV_EXPORTS_SQL = f"""
+WITH {_PARSED_LINES}
+SELECT f[1] AS transaction_id, f[2] AS customer_id, f[3] AS product_id, f[4] AS category,
+       CAST(f[5] AS DOUBLE) AS amount, CAST(f[6] AS INTEGER) AS quantity,
+       CAST(STRPTIME(f[7], '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS "timestamp",
+       f[8] AS status, f[9] AS country, f[10] AS payment_method, file_name, line_no
+FROM checked WHERE valid
+"""
