@@ -156,6 +156,10 @@ FROM b WHERE spent > 500
 """
 
 
+# The streaming forms equal their batch twins when no event arrives after its window closed.
+TUMBLING_SPEND_ALERTS_STREAM_SQL = TUMBLING_SPEND_ALERTS_SQL
+
+
 def sliding_spend_alerts(spark: SparkSession, base_dir: str, threshold: float = alerts.WINDOW_THRESHOLD) -> DataFrame:
     """Customers whose completed payments in any 5-minute window sliding by 1 minute exceed the threshold."""
     return alerts.sliding_spend_alerts(_decoded(spark, base_dir), 5, 1, threshold)
@@ -174,6 +178,9 @@ FROM b WHERE spent > 500
 """
 
 
+SLIDING_SPEND_ALERTS_STREAM_SQL = SLIDING_SPEND_ALERTS_SQL
+
+
 def order_by_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded payments numbered 1..n by event time (NULL last), partition and offset."""
     order = [F.asc_nulls_last("event_time"), F.asc("partition"), F.asc("offset")]
