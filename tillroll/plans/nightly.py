@@ -44,17 +44,27 @@ def run_nightly(tx: DataFrame, out: str, scratch: str, raise_on_failure: bool =
     ``out/cleaned`` receives the cleaned rows and ``out/daily_revenue`` the
     summary.  ``scratch`` is a folder for the staged summary.
     """
-    profile = agg.profile_transactions(tx).first().asDict()
-    obs = Observation("nightly")
+    # The profile and the cleaned-row count are observed on the same pass
+    # that builds the summary, so raw sales are read once before the gate.
+    raw_obs = Observation("nightly_raw")
+    clean_obs = Observation("nightly_cleaned")
+    raw = tx.observe(
+        raw_obs,
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(F.col("status") == F.lit("completed")).alias("completed_count"),
+        F.count_if(F.col("customer_id").isNull()).alias("null_customer_count"),
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+    )
     cleaned = staging.clean_transactions(tx)
-    observed = cleaned.observe(obs, F.count(F.lit(1)).alias("rows_cleaned"))
-    summary = agg.daily_revenue_summary(observed)
-    files.write_parquet(summary, f"{scratch}/daily_revenue")
-    rows_cleaned = int(obs.get["rows_cleaned"])
+    observed = staging.clean_transactions(raw).observe(clean_obs, F.count(F.lit(1)).alias("rows_cleaned"))
+    files.write_parquet(agg.daily_revenue_summary(observed), f"{scratch}/daily_revenue")
+    profile = dict(raw_obs.get)
+    rows_cleaned = int(clean_obs.get["rows_cleaned"])
     staged = tx.sparkSession.read.parquet(f"{scratch}/daily_revenue")
     revenue_rows = staged.count()
-    report = validate_report = quality.validate_daily_revenue(staged)
-    failed = quality.failed_checks(validate_report, quality.DAILY_CHECK_ORDER)
+    report = quality.validate_daily_revenue(staged)
+    failed = quality.failed_checks(report, quality.DAILY_CHECK_ORDER)
     published = not failed
     if published:
         files.write_parquet(cleaned, f"{out}/cleaned")
