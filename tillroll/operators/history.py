@@ -167,11 +167,15 @@ def load_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_files(spark: SparkSession, root: str) -> DataFrame:
-    """The table's data files with their sizes and row counts (empty files are not listed)."""
-    df = spark.read.option("basePath", f"{root}/data").parquet(f"{root}/data")
-    return (
-        df.select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size"))
-        .groupBy("file_path", "file_size")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .orderBy("file_path")
+    """The table's data files with their sizes, from the file listing alone (no data is read)."""
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(f"{root}/data")
     )
+    return listing.select(
+        F.col("path").alias("file_path"),
+        F.col("length").alias("file_size"),
+        F.regexp_extract("path", r"/load_id=([0-9]+)/", 1).cast("int").alias("load_id"),
+    ).orderBy("file_path")

@@ -169,9 +169,9 @@ def table_data_files(spark: SparkSession, base_dir: str) -> DataFrame:
     per_phase = Window.partitionBy("phase")
     return both.select(
         "phase",
+        "load_id",
         "file_path",
         "file_size",
-        "rows",
         F.count(F.lit(1)).over(per_phase).alias("files_in_phase"),
     ).orderBy(F.desc("phase"), "file_path")
 
