@@ -3,14 +3,14 @@
 Layout of a table folder::
 
     data/load_id=<n>/   rows of load n (one partition per load)
-    _loads/             one log row per committed load
-    _schema/            one row per schema change
+    _log/               one row per commit: a load ('append') or a column added ('add_column')
 
 A load writes its partition first and its log row last, so a reader -- who
 only sees logged loads -- never sees a half-written load, and a retried
 load simply overwrites its unlogged partition.  Adding a column only logs a
 wider schema: old files are read with the new column as NULL and no data
-file is rewritten.  This assumes one writer at a time.
+file is rewritten.  Every commit reads the small log once.  This assumes
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ from pyspark.sql import types as T
 
 from ..sources.paths import path_exists
 
-LOG_SCHEMA = "load_id int, committed_at timestamp, operation string, row_count bigint, schema string"
-SCHEMA_LOG_SCHEMA = "change_id int, after_load_id int, changed_at timestamp, schema string"
+LOG_SCHEMA = "seq int, load_id int, committed_at timestamp, operation string, row_count bigint, schema string"
 
 
 class TableExists(RuntimeError):
@@ -37,19 +36,14 @@ class NoVersionAtTime(RuntimeError):
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame | None:
-    path = f"{root}/_loads"
+    path = f"{root}/_log"
     return spark.read.schema(LOG_SCHEMA).parquet(path) if path_exists(spark, path) else None
 
 
-def _schema_log(spark: SparkSession, root: str) -> DataFrame | None:
-    path = f"{root}/_schema"
-    return spark.read.schema(SCHEMA_LOG_SCHEMA).parquet(path) if path_exists(spark, path) else None
-
-
 def _log_rows(spark: SparkSession, root: str) -> list:
-    """The load log (one small row per load), oldest first; empty when the table does not exist."""
+    """Every commit (one small row each), oldest first; empty when the table does not exist."""
     log = _log(spark, root)
-    return [] if log is None else sorted(log.collect(), key=lambda r: r["load_id"])
+    return [] if log is None else sorted(log.collect(), key=lambda r: r["seq"])
 
 
 def _require(rows: list, root: str) -> list:
@@ -58,17 +52,20 @@ def _require(rows: list, root: str) -> list:
     return rows
 
 
-def _newest_schema(spark: SparkSession, root: str, rows: list) -> T.StructType:
-    last = rows[-1]
-    changes = _schema_log(spark, root)
-    if changes is not None:
-        latest = max(changes.collect(), key=lambda r: r["change_id"], default=None)
-        if latest is not None and latest["after_load_id"] >= last["load_id"]:
-            return T.StructType.fromJson(json.loads(latest["schema"]))
-    return T.StructType.fromJson(json.loads(last["schema"]))
+def _loads(rows: list) -> list:
+    return [r for r in rows if r["operation"] == "append"]
+
+
+def _schema_of(row) -> T.StructType:
+    return T.StructType.fromJson(json.loads(row["schema"]))
+
 
+def _commit(spark: SparkSession, root: str, seq: int, load_id: int, at: dt.datetime, op: str, rows: int, schema) -> None:
+    entry = spark.createDataFrame([(seq, load_id, at, op, rows, schema.json())], LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/_log")
 
-def _write_load(df: DataFrame, root: str, load_id: int, committed_at: dt.datetime, schema: T.StructType) -> int:
+
+def _write_load(df: DataFrame, root: str, seq: int, load_id: int, committed_at: dt.datetime, schema: T.StructType) -> int:
     """Write the load's partition, then its log row (the commit)."""
     spark = df.sparkSession
     obs = Observation(f"load_{load_id}")
@@ -82,42 +79,39 @@ def _write_load(df: DataFrame, root: str, load_id: int, committed_at: dt.datetim
         "compression", "zstd"
     ).parquet(f"{root}/data/load_id={load_id}")
     rows = int(obs.get["rows"])
-    entry = spark.createDataFrame([(load_id, committed_at, "append", rows, schema.json())], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/_loads")
+    _commit(spark, root, seq, load_id, committed_at, "append", rows, schema)
     return rows
 
 
 def current_schema(spark: SparkSession, root: str) -> T.StructType:
-    """The newest logged schema (from the last schema change or the last load)."""
-    return _newest_schema(spark, root, _require(_log_rows(spark, root), root))
+    """The newest logged schema (from the last load or column change)."""
+    return _schema_of(_require(_log_rows(spark, root), root)[-1])
 
 
 def initial_load(df: DataFrame, root: str, committed_at: dt.datetime) -> int:
     """Create the table with its first load; fails if the table already exists."""
     if _log(df.sparkSession, root) is not None:
         raise TableExists(root)
-    return _write_load(df, root, 1, committed_at, T.StructType(list(df.schema.fields)))
+    return _write_load(df, root, 1, 1, committed_at, T.StructType(list(df.schema.fields)))
 
 
 def append_load(df: DataFrame, root: str, committed_at: dt.datetime) -> int:
     """Append ``df`` as the next load (a new version); no de-duplication."""
-    spark = df.sparkSession
-    rows = _require(_log_rows(spark, root), root)
-    return _write_load(df, root, rows[-1]["load_id"] + 1, committed_at, _newest_schema(spark, root, rows))
+    rows = _require(_log_rows(df.sparkSession, root), root)
+    next_id = max(r["load_id"] for r in _loads(rows)) + 1
+    return _write_load(df, root, rows[-1]["seq"] + 1, next_id, committed_at, _schema_of(rows[-1]))
 
 
 def add_column(spark: SparkSession, root: str, name: str, data_type: str, changed_at: dt.datetime | None = None) -> None:
     """Widen the table's schema; no data file is rewritten and no version is added."""
     rows = _require(_log_rows(spark, root), root)
-    schema = _newest_schema(spark, root, rows)
+    schema = _schema_of(rows[-1])
     if name in schema.fieldNames():
         raise ValueError(f"column {name} exists")
     wider = T.StructType(schema.fields + [T.StructField(name, T.DataType.fromDDL(data_type))])
-    changes = _schema_log(spark, root)
-    change_id = 1 if changes is None else max(r["change_id"] for r in changes.collect()) + 1
+    last_load = max(r["load_id"] for r in _loads(rows))
     when = changed_at or dt.datetime.now(dt.timezone.utc)
-    entry = spark.createDataFrame([(change_id, rows[-1]["load_id"], when, wider.json())], SCHEMA_LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/_schema")
+    _commit(spark, root, rows[-1]["seq"] + 1, last_load, when, "add_column", 0, wider)
 
 
 def _read_loads(spark: SparkSession, root: str, load_ids: list[int], schema: T.StructType) -> DataFrame:
@@ -129,16 +123,15 @@ def _read_loads(spark: SparkSession, root: str, load_ids: list[int], schema: T.S
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """All logged loads, read with the newest schema; unlogged partitions stay invisible."""
     rows = _require(_log_rows(spark, root), root)
-    return _read_loads(spark, root, [r["load_id"] for r in rows], _newest_schema(spark, root, rows))
+    return _read_loads(spark, root, [r["load_id"] for r in _loads(rows)], _schema_of(rows[-1]))
 
 
 def read_as_of_version(spark: SparkSession, root: str, load_id: int) -> DataFrame:
     """Loads 1..``load_id`` with the schema logged for that load (partition-pruned)."""
-    rows = [r for r in _require(_log_rows(spark, root), root) if r["load_id"] <= load_id]
-    if not rows or rows[-1]["load_id"] != load_id:
+    loads = [r for r in _loads(_require(_log_rows(spark, root), root)) if r["load_id"] <= load_id]
+    if not loads or loads[-1]["load_id"] != load_id:
         raise ValueError(f"no load {load_id}")
-    schema = T.StructType.fromJson(json.loads(rows[-1]["schema"]))
-    return _read_loads(spark, root, [r["load_id"] for r in rows], schema)
+    return _read_loads(spark, root, [r["load_id"] for r in loads], _schema_of(loads[-1]))
 
 
 def version_at(spark: SparkSession, root: str, at: dt.datetime) -> int:
@@ -147,7 +140,8 @@ def version_at(spark: SparkSession, root: str, at: dt.datetime) -> int:
     log = _log(spark, root)
     if log is None:
         raise FileNotFoundError(f"no versioned table at {root}")
-    v = log.where(F.col("committed_at") <= F.lit(at_utc)).agg(F.max("load_id")).first()[0]
+    done = log.where((F.col("operation") == "append") & (F.col("committed_at") <= F.lit(at_utc)))
+    v = done.agg(F.max("load_id")).first()[0]
     if v is None:
         raise NoVersionAtTime(f"no load committed at or before {at.isoformat()}")
     return int(v)
@@ -163,7 +157,11 @@ def load_history(spark: SparkSession, root: str) -> DataFrame:
     log = _log(spark, root)
     if log is None:
         raise FileNotFoundError(f"no versioned table at {root}")
-    return log.select("load_id", "committed_at", "operation", "row_count").orderBy("committed_at", "load_id")
+    return (
+        log.where(F.col("operation") == "append")
+        .select("load_id", "committed_at", "operation", "row_count")
+        .orderBy("committed_at", "load_id")
+    )
 
 
 def data_files(spark: SparkSession, root: str) -> DataFrame:
