@@ -70,3 +70,25 @@ def mix64(x: np.ndarray, seed: int = 0) -> np.ndarray:
 def as_text(column: str = "text"):
     """A text column with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def numbered(work: WorkTables, df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``df`` with a ``position`` from 0 in the order of ``keys``, without gathering rows in one task.
+
+    Rows are sorted over range partitions and written with their place inside
+    the partition; each partition's row count, one small row, gives its offset.
+    Ties are numbered in any order.
+    """
+    place = F.monotonically_increasing_id()
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_place", place)
+    ordered = work.save(ordered, name)
+    part = F.shiftright("_place", 33)
+    sizes = {r[0]: r[1] for r in ordered.groupBy(part).count().collect()}
+    offsets, total = [], 0
+    for key in sorted(sizes):
+        offsets.append((key, total))
+        total += sizes[key]
+    table = df.sparkSession.createDataFrame(offsets, "_part long, _offset long")
+    position = F.col("_offset") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    joined = ordered.withColumn("_part", part).join(F.broadcast(table), "_part")
+    return joined.withColumn("position", position).drop("_part", "_offset", "_place")
