@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from . import mixing, packing, quality, token_counts, token_files
+from ..sources.tables import read_table
+from . import mixing, packing, quality, token_counts, token_files, toxicity
 from .common import documents
 
 
@@ -36,3 +38,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def longest_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy longest-match tokens of every document."""
     return token_counts.count_tokens(documents(spark, folder, "doc_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that never sees the labels of every third document."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = documents(spark, folder, "doc_id", "text")
+    model = toxicity.fit(docs, read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
