@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from . import mixing, packing, quality, token_counts, token_files, toxicity
+from . import mixing, packing, quality, token_counts, token_files, toxicity, vector_dedup
 from .common import documents
 
 
@@ -46,3 +46,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder, "doc_id", "text")
     model = toxicity.fit(docs, read_table(spark, folder, "labels").where(~held_out))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def vector_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and components of all embeddings."""
+    return vector_dedup.link_vectors(read_table(spark, folder, "embeddings", ("vec_id", "embedding")))
