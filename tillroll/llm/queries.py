@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from . import mixing, packing, quality, token_counts, token_files, toxicity, vector_dedup
+from . import html_text, mixing, packing, quality, token_counts, token_files, toxicity, vector_dedup
 from .common import documents
 
 
@@ -51,3 +51,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def vector_links(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate links and components of all embeddings."""
     return vector_dedup.link_vectors(read_table(spark, folder, "embeddings", ("vec_id", "embedding")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract(read_table(spark, folder, "pages", ("page_id", "url", "html")))
