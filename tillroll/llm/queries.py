@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from . import html_text, mixing, packing, quality, token_counts, token_files, toxicity, vector_dedup
+from . import html_text, jaccard_join, mixing, packing, quality, token_counts, token_files, toxicity, vector_dedup
 from .common import documents
 
 
@@ -56,3 +56,8 @@ def vector_links(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract(read_table(spark, folder, "pages", ("page_id", "url", "html")))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of near-duplicate documents by shared five-word shingles."""
+    return jaccard_join.link_documents(documents(spark, folder, "doc_id", "text"))
