@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from . import html_text, jaccard_join, mixing, packing, quality, token_counts, token_files, toxicity, vector_dedup
+from . import html_text, jaccard_join, mixing, packing, quality, repeat_removal, token_counts, token_files, toxicity, vector_dedup
 from .common import documents
 
 
@@ -61,3 +61,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of near-duplicate documents by shared five-word shingles."""
     return jaccard_join.link_documents(documents(spark, folder, "doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 50-byte passages of earlier ones."""
+    return repeat_removal.removal_digests(documents(spark, folder, "doc_id", "text"))
