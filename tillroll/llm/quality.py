@@ -35,6 +35,16 @@ BOILERPLATE = (
     r"|enable javascript|javascript is (disabled|required)|subscribe to our newsletter|sign up for our newsletter"
     r"|click here to|powered by wordpress|lorem ipsum)\b"
 )
+FIGURES = (
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_dup_lines",
+    "n_repeat_words",
+    "base_failed",
+    "kept",
+    "clean_text",
+)
 _SPACE_CLASS = r"[\x20\x09-\x0D]"
 _POSITION_BITS = 24
 
@@ -143,4 +153,6 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     ).withColumn(
         "kept", ~F.col("base_failed") & (F.length("clean_text") >= MIN_KEPT_SHARE * F.length("_text"))
     )
-    return df.drop("_text", "_trimmed", "_words", "_lines", "_worded", "_sorted", "_repeats")
+    # As output of a generator the figures are computed once, also where a caller filters by one of them.
+    figures = F.inline(F.array(F.struct(*FIGURES)))
+    return df.select(*[df[c] for c in docs.columns if c not in FIGURES], figures)
