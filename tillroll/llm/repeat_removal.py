@@ -26,10 +26,10 @@ from .suffix_array import common_prefixes, maximal_repeats, suffix_array
 LENGTH = 50
 ANCHOR = 20
 # Longer segments (of monotonous text) are cut after this many string starts.
-SEGMENT_STARTS = 1000
+SEGMENT_STARTS = 70
 # Segments handled in one group, and bytes of text in one suffix array, on average.
-BUCKET_SEGMENTS = 1_000_000
-ARRAY_BYTES = 1_000_000
+BUCKET_SEGMENTS = 500_000
+ARRAY_BYTES = 400_000
 _SPAN = "doc_id long, version long, start long, length long"
 
 
@@ -113,7 +113,7 @@ def _repeated_parts(table: pa.Table) -> pa.Table:
     left = np.repeat(begin + sizes - 1, sizes) - np.arange(len(data))
     order, ranks = suffix_array(data, int(sizes.max()))
     order = order[left[order] >= LENGTH]
-    prefixes = common_prefixes(order, ranks, left)
+    prefixes = common_prefixes(data, order, ranks, left)
     before = np.where(order == begin[owner[order]], -1, data[order - 1].astype(np.int64))
     doc = table.column("doc_id").to_numpy()[owner[order]]
     places, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]

@@ -7,36 +7,50 @@ from collections.abc import Iterator
 import numpy as np
 
 
+# Bytes that the first ranking compares at once.
+FIRST = 8
+
+
 def suffix_array(data: np.ndarray, longest: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Order of all suffixes by their first ``longest`` bytes, and the ranks of their first 1, 2, 4 ... bytes."""
-    ranks = [data.astype(np.int64)]
-    step = 1
+    """Order of all suffixes by at least their first ``longest`` bytes, and the ranks of their first 8, 16, 32 ... bytes."""
+    padded = np.concatenate([data, np.zeros(FIRST, np.uint8)])
+    key = np.zeros(len(data), np.uint64)
+    for k in range(FIRST):
+        key = key << np.uint64(8) | padded[k : k + len(data)]
+    ranks, reach = [], FIRST
     while True:
-        rank = ranks[-1]
-        following = np.zeros(len(rank), np.int64)
-        following[:-step] = rank[step:] + 1
-        key = rank * (int(rank.max(initial=0)) + 2) + following
-        order = np.argsort(key, kind="stable")
-        new = np.zeros(len(key), np.int64)
-        new[order[1:]] = np.cumsum(key[order[1:]] != key[order[:-1]])
-        ranks.append(new)
-        step *= 2
-        if step >= longest or step >= len(data):
+        order = np.argsort(key)
+        ordered = key[order]
+        rank = np.zeros(len(key), np.int32)
+        rank[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+        ranks.append(rank)
+        if reach >= longest or reach >= len(data):
             return order, ranks
+        key = rank.astype(np.int64) << 32
+        key[:-reach] |= rank[reach:].astype(np.int64) + 1
+        reach *= 2
 
 
-def common_prefixes(order: np.ndarray, ranks: list[np.ndarray], left: np.ndarray) -> np.ndarray:
+def common_prefixes(data: np.ndarray, order: np.ndarray, ranks: list[np.ndarray], left: np.ndarray) -> np.ndarray:
     """Length of the common prefix of each suffix in ``order`` and the next, within the ``left`` bytes of each."""
     a, b = order[:-1].copy(), order[1:].copy()
     most = np.minimum(left[a], left[b])
     length = np.zeros(len(a), np.int64)
-    end = len(left) - 1
-    for level in range(len(ranks) - 1, -1, -1):
-        same = ranks[level][np.minimum(a, end)] == ranks[level][np.minimum(b, end)]
-        same &= (a <= end) & (b <= end)
-        length[same] += 1 << level
-        a[same] += 1 << level
-        b[same] += 1 << level
+    end = len(data) - 1
+
+    def extend(level: np.ndarray, n: int, rows: np.ndarray) -> np.ndarray:
+        same = (a <= end) & (b <= end) & rows
+        same[same] = level[a[same]] == level[b[same]]
+        for place in (a, b, length):
+            place[same] += n
+        return same
+
+    every = np.ones(len(a), bool)
+    for number in range(len(ranks) - 1, -1, -1):
+        extend(ranks[number], FIRST << number, every)
+    open_ = every
+    for _ in range(FIRST - 1):
+        open_ = extend(data, 1, open_)
     return np.minimum(length, most)
 
 
