@@ -78,17 +78,18 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, tops: np.ndarray) ->
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and class of each document's set, and at the end how often the task met each sketch cell."""
-    names = ["doc_id", "n_shingles", "class", "cells", "counts"]
+    names = ["doc_id", "n_shingles", "class", "parity", "cells", "counts"]
     counts = np.zeros(CELLS, np.int64)
     for batch in small_batches(batches):
         sets = shingle_sets(texts(batch.column("text")))
         counts += np.bincount((np.concatenate([*sets, np.zeros(0, np.uint64)]) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         size = pa.array([len(s) for s in sets], pa.int64())
         key = pa.array([_class(s) if len(s) else None for s in sets], pa.int64())
+        parity = pa.array([_parity(s) for s in sets], pa.binary())
         blank = [pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), size, key, *blank], names)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), size, key, parity, *blank], names)
     rows = [r.tobytes() for r in counts.reshape(CELL_ROWS, -1)]
-    blank = [pa.nulls(CELL_ROWS, pa.int64())] * 3
+    blank = [pa.nulls(CELL_ROWS, pa.int64())] * 3 + [pa.nulls(CELL_ROWS, pa.binary())]
     yield pa.RecordBatch.from_arrays([*blank, pa.array(range(CELL_ROWS), pa.int32()), pa.array(rows, pa.binary())], names)
 
 
@@ -96,6 +97,27 @@ def _class(shingles: np.ndarray) -> int:
     return int((mix64(np.add.reduce(mix64(shingles, 5), keepdims=True) ^ np.uint64(len(shingles)), 6)).view(np.int64)[0])
 
 
+def _parity(shingles: np.ndarray) -> bytes:
+    """For each of about as many cells as there are shingles, whether an odd number of them falls into it."""
+    cells = 64 << max(len(shingles) // 64, 0).bit_length()
+    at = (mix64(shingles, 11) % np.uint64(cells)).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=cells) & 1).tobytes()
+
+
+def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop pairs whose parities differ in more cells than linked sets can differ in shingles."""
+    for batch in batches:
+        keep = []
+        for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
+            sizes = x["n_shingles"] + y["n_shingles"]
+            x, y = sorted((np.frombuffer(v["parity"], np.uint8) for v in (x, y)), key=len)
+            while len(y) > len(x):
+                y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+            keep.append(int(np.unpackbits(x ^ y).sum()) <= sizes * (100 - PERCENT) // (100 + PERCENT))
+        a, b = (pa.array([v["doc_id"] for v in batch.column(c).to_pylist()], pa.int64()) for c in ("x", "y"))
+        yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
 def _frequent(profiles: DataFrame) -> np.ndarray:
     """Which sketch cells are met far more often than an average cell."""
 
@@ -135,15 +157,20 @@ def _candidates(table: pa.Table) -> pa.Table:
     return pa.table({"a": np.append(a, group), "b": np.append(b, member[every]), "grouped": np.arange(len(a) + len(every)) >= len(a)})
 
 
-def _verified(work: WorkTables, docs: DataFrame, pairs: DataFrame, classes: DataFrame, name: str) -> DataFrame:
-    """Those ``pairs`` of class representatives (``a``, ``b``) whose shingle sets are similar enough."""
-    wanted = pairs.select("a").union(pairs.select(F.col("b").alias("a"))).distinct().withColumnRenamed("a", "_id")
-    wanted = work.save(wanted, f"{name}_wanted")
+def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The shingle sets of the documents in ``ids``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = [s.tobytes() for s in shingle_sets(texts(batch.column("text")))]
-            yield pa.RecordBatch.from_arrays([batch.column("_id"), pa.array(found, pa.binary())], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "shingles"])
+
+    rows = docs.join(ids, docs["doc_id"] == ids["id"]).select("id", "text")
+    return rows.mapInArrow(sets, "id long, shingles binary").dropDuplicates(["id"])
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those ``pairs`` (``a``, ``b``) whose shingle sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -154,11 +181,8 @@ def _verified(work: WorkTables, docs: DataFrame, pairs: DataFrame, classes: Data
                 keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    rows = docs.join(wanted, docs["doc_id"] == wanted["_id"], "inner").select("_id", "text")
-    found = work.save(rows.mapInArrow(sets, "id long, shingles binary").dropDuplicates(["id"]), f"{name}_sets")
-    left, right = found.toDF("a", "x"), found.toDF("b", "y")
-    linked = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
-    return work.save(linked, name)
+    joined = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    return joined.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -172,10 +196,10 @@ def link_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     work = WorkTables(spark, "jaccard-join")
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    schema = "doc_id long, n_shingles long, class long, cells int, counts binary"
+    schema = "doc_id long, n_shingles long, class long, parity binary, cells int, counts binary"
     profiles = work.save(docs.mapInArrow(_profiles, schema), "profiles")
     frequent = _frequent(profiles)
-    profiles = profiles.where("cells is null").select("doc_id", "n_shingles", "class")
+    profiles = profiles.where("cells is null").drop("cells", "counts")
     totals = profiles.agg(F.max("n_shingles"), F.sum("n_shingles")).first()
     tops = size_bands(totals[0] or 1)
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(totals[1] or 0) * 2 // 3 // BUCKET_SIGNATURES)
@@ -204,22 +228,32 @@ def link_documents(docs: DataFrame) -> DataFrame:
     signed = docs.select("text").mapInArrow(sign, "bucket int, classes binary, owners binary, signatures binary")
     shared = signed.groupBy("bucket").applyInArrow(_candidates, "a long, b long, grouped boolean")
     shared = work.save(shared, "shared")
-    classes = profiles.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("id"))
-    classes = work.save(classes, "classes")
-    first, second = classes.toDF("a", "id_a"), classes.toDF("b", "id_b")
-    pairs = shared.where("not grouped").select("a", "b").distinct().join(first, "a").join(second, "b")
-    pairs = work.save(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), "pairs")
-    links = _verified(work, docs, pairs, classes, "links")
-
-    members = shared.where("grouped").select(F.col("a").alias("group"), "b").join(second, "b").select("group", F.col("id_b").alias("id"))
-    if not members.isEmpty():
-        # Large groups: what the first class left apart is compared pair by pair across components.
-        component = connected_components(work, links, "first_components")
-        members = members.join(component, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-        rest = members.groupBy("group").applyInArrow(_across, "a long, b long").distinct()
-        rest = work.save(rest.join(pairs, ["a", "b"], "left_anti"), "rest")
-        links = links.union(_verified(work, docs, rest, classes, "more_links"))
+    # Documents with equal sets are represented by the one with the smallest id.
+    first = F.min(F.struct("doc_id", "n_shingles", "parity")).alias("first")
+    classes = work.save(profiles.where("class is not null").groupBy("class").agg(first), "classes")
+    left, right = classes.toDF("a", "x"), classes.toDF("b", "y")
+    pairs = shared.where("not grouped").select("a", "b").distinct().join(left, "a").join(right, "b").select("x", "y")
+    pairs = work.save(pairs.mapInArrow(_plausible, "a long, b long"), "pairs")
+    members = shared.where("grouped").select(F.col("a").alias("group"), "b").join(right, "b")
+    members = work.save(members.select("group", F.col("y.doc_id").alias("id")), "members")
+    ids = pairs.select("a").union(pairs.select("b")).union(members.select("id")).distinct().toDF("id")
+    sets = work.save(_shingle_sets(docs, work.save(ids, "ids")), "sets")
+
+    # Each document is verified with one partner first; only pairs that this leaves in different components follow.
+    tried = work.save(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "tried")
+    links = work.save(_verified(tried, sets), "links")
+    component = connected_components(work, links, "first_components")
+    apart = pairs.join(component.toDF("a", "ca"), "a", "left").join(component.toDF("b", "cb"), "b", "left")
+    apart = apart.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
+    members = members.join(component, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    across = members.groupBy("group").applyInArrow(_across, "a long, b long").distinct()
+    figures = classes.select(F.col("first.doc_id").alias("id"), "first")
+    across = across.join(figures.toDF("a", "x"), "a").join(figures.toDF("b", "y"), "b").select("x", "y")
+    apart = apart.union(across.mapInArrow(_plausible, "a long, b long")).distinct()
+    apart = work.save(apart.join(tried, ["a", "b"], "left_anti"), "apart")
+    links = links.union(work.save(_verified(apart, sets), "more_links"))
     component = connected_components(work, links)
+    classes = classes.select("class", F.col("first.doc_id").alias("id"))
     figures = classes.join(component, "id", "left").select("class", F.coalesce("component_id", "id").alias("component_id"))
     result = profiles.join(figures, "class", "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
