@@ -21,11 +21,9 @@ def test_chunk_lengths(spark, length, expected):
 
 
 def python_chunks(text, size=300, overlap=50):
-    out, start = [], 0
-    while start < len(text):
-        out.append(text[start : start + size])
-        start += size - overlap
-    return out
+    # Chunk i covers the characters from i * (size - overlap) on; the last one is the last that starts inside the text.
+    step = size - overlap
+    return [text[i * step : i * step + size] for i in range(-(-len(text) // step))]
 
 
 @settings(max_examples=25, deadline=None)

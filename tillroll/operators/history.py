@@ -68,6 +68,9 @@ def _commit(spark: SparkSession, root: str, seq: int, load_id: int, at: dt.datet
 def _write_load(df: DataFrame, root: str, seq: int, load_id: int, committed_at: dt.datetime, schema: T.StructType) -> int:
     """Write the load's partition, then its log row (the commit)."""
     spark = df.sparkSession
+    unknown = [c for c in df.columns if c not in schema.fieldNames()]
+    if unknown:
+        raise ValueError(f"columns {unknown} are not in the table; add them with add_column first")
     obs = Observation(f"load_{load_id}")
     aligned = df.select(
         *[

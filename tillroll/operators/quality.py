@@ -204,6 +204,13 @@ def validation_summary(report: DataFrame) -> DataFrame:
     )
 
 
+def _plain_text(value: Column) -> Column:
+    """A value as text, large and small numbers in plain decimal form instead of with an exponent."""
+    text = value.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,6)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.rlike(r"^-?\d+\.\d+E-?\d+$"), F.coalesce(plain, text)).otherwise(text)
+
+
 def validation_failures(
     tx: DataFrame,
     report: DataFrame,
@@ -230,7 +237,7 @@ def validation_failures(
                     (ch.value.cast("double") if ch.name == "amount_positive" else F.lit(None).cast("double")).alias(
                         "num"
                     ),
-                    ch.value.cast("string").alias("text"),
+                    _plain_text(ch.value).alias("text"),
                 ),
             )
             for ch in checks

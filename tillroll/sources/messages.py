@@ -37,7 +37,7 @@ def decode_payment_messages(messages: DataFrame) -> DataFrame:
     Rows whose value does not decode are dropped here; see ``undecodable``.
     """
     parsed = messages.where(decodes()).select(
-        F.from_json("value", PAYMENT_EVENT_SCHEMA).alias("e"), "partition", "offset", "broker_time"
+        F.from_json("value", PAYMENT_EVENT_SCHEMA, {"allowNonNumericNumbers": "false"}).alias("e"), "partition", "offset", "broker_time"
     )
     return parsed.select(
         *[F.col(f"e.{c}").alias(c) for c in EVENT_FIELDS],
@@ -58,7 +58,7 @@ def publish_messages(
 ) -> None:
     """Publish keyed messages: to a message folder, or with ``fmt="kafka"`` to a broker topic.
 
-    In a folder there is one sub-folder per topic partition; messages are
+    Messages published earlier stay.  In a folder there is one sub-folder per topic partition; messages are
     assigned to a partition by a hash of the key (NULL keys spread by
     value), the way a keyed producer does.  For a broker, ``options`` carry
     the connection settings (the broker partitions by key itself).
@@ -70,7 +70,7 @@ def publish_messages(
     (
         encoded.select(F.lit(topic).alias("topic"), part.alias("partition"), "key", "value")
         .repartition("partition")
-        .write.mode("overwrite")
+        .write.mode("append")
         .partitionBy("topic", "partition")
         .parquet(path)
     )

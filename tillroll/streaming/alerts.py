@@ -45,8 +45,8 @@ def spend_alerts_stream(messages: DataFrame, threshold: float = SPEND_THRESHOLD)
     """
     ship_package(messages.sparkSession)
     threshold_cents = int(round(threshold * 100))
-    events = decode_payment_messages(messages).where(F.col("customer_id").isNotNull() & F.col("amount").isNotNull())
-    slim = events.select("customer_id", cents("amount").alias("_cents"), *ARRIVAL_ORDER)
+    events = decode_payment_messages(messages).where("customer_id is not null")
+    slim = events.select("customer_id", cents("amount").alias("_cents"), *ARRIVAL_ORDER).where("_cents is not null")
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         total = int(state.get[0]) if state.exists else 0
