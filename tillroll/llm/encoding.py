@@ -21,7 +21,7 @@ KEEPING_SPACES = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
 DROPPING_SPACES = re.compile(f"[^{_WS}]+")
 
 # Distinct pieces remembered by one Python worker; beyond it, it starts afresh.
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 1_200_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
