@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fresh_dir
-from ..sources import landing, tables
+from ..sources import landing, master_exports, tables
 
 
 def land_csv_exports(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
@@ -23,6 +23,22 @@ def landing_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.landing_counts(tables.read_table(spark, base_dir, "landing_lines"))
 
 
+def _land_master_export(spark: SparkSession, base_dir: str, export: master_exports.Export, out: str | None) -> DataFrame:
+    out = out or fresh_dir(spark, "landing")
+    master_exports.land_export(tables.read_table(spark, base_dir, "master_lines"), export, out)
+    return master_exports.read_landed_export(spark, out, export)
+
+
+def land_customer_exports(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Land the daily customer exports as typed rows; lines that do not parse go to quarantine."""
+    return _land_master_export(spark, base_dir, master_exports.CUSTOMER_EXPORT, out)
+
+
+def land_product_exports(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Land the daily catalogue exports as typed rows; lines that do not parse go to quarantine."""
+    return _land_master_export(spark, base_dir, master_exports.PRODUCT_EXPORT, out)
+
+
 _PARSED_LINES = r"""
 parsed AS (
   SELECT file_name, line_no, t,

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from .tables import TRANSACTION_COLUMNS
+from .tables import TRANSACTION_COLUMNS, TRANSACTIONS_SCHEMA
 
 _FIELDS = ", ".join(f"f{i} string" for i in range(len(TRANSACTION_COLUMNS)))
 # Patterns for typed fields: signed decimal, signed integer, and the export's timestamp layout.
@@ -105,24 +106,29 @@ def land_exports(lines: DataFrame, out: str, codec: str = "zstd") -> DataFrame:
     # Written straight from the scan tasks: no shuffle, so one very large
     # export file is still parsed and written by many tasks.
     out_df.write.mode("overwrite").option("compression", codec).partitionBy("outcome").parquet(out)
-    written = lines.sparkSession.read.parquet(out).select("file_name", "outcome")
-    counts = written.groupBy("file_name").agg(
+    counts = _landing(lines.sparkSession, out).groupBy("file_name").agg(
         F.count_if(F.col("outcome") == "landed").cast("long").alias("landed"),
         F.count_if(F.col("outcome") == "rejected").cast("long").alias("rejected"),
     )
     counts.write.mode("overwrite").parquet(f"{out}/_counts")
-    return lines.sparkSession.read.parquet(f"{out}/_counts")
+    return lines.sparkSession.read.schema("file_name string, landed bigint, rejected bigint").parquet(f"{out}/_counts")
+
+
+def _landing(spark, out: str) -> DataFrame:
+    """All rows of a landing folder; the declared schema lets a folder without rows be read."""
+    place = T.StructType.fromDDL("file_name string, line_no bigint, line string, outcome string")
+    schema = T.StructType(TRANSACTIONS_SCHEMA.fields + place.fields)
+    return spark.read.schema(schema).parquet(out)
 
 
 def read_landed(spark, out: str) -> DataFrame:
     """Landed rows of a landing folder (typed, with file name and line number)."""
-    df = spark.read.parquet(f"{out}/outcome=landed")
-    return df.select(*TRANSACTION_COLUMNS, "file_name", "line_no")
+    return _landing(spark, out).where("outcome = 'landed'").select(*TRANSACTION_COLUMNS, "file_name", "line_no")
 
 
 def read_rejected(spark, out: str) -> DataFrame:
     """Quarantined lines of a landing folder."""
-    return spark.read.parquet(f"{out}/outcome=rejected").select("file_name", "line_no", "line")
+    return _landing(spark, out).where("outcome = 'rejected'").select("file_name", "line_no", "line")
 
 
 def landing_counts(lines: DataFrame) -> DataFrame:
