@@ -16,6 +16,7 @@ on their full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -243,13 +244,27 @@ def link_documents(docs: DataFrame) -> DataFrame:
     tried = work.save(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "tried")
     links = work.save(_verified(tried, sets), "links")
     component = connected_components(work, links, "first_components")
+    figures = classes.select(F.col("first.doc_id").alias("id"), "first")
+
+    def across(every: bool) -> DataFrame:
+        """Likely pairs of large groups over the borders of the present components."""
+        placed = members.join(component, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+        mixed = placed.groupBy("group").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+        placed = placed.join(mixed.where("low <> high").select("group"), "group", "left_semi").join(figures, "id")
+        placed = placed.select("group", "id", "component_id", "first.n_shingles", "first.parity")
+        return placed.groupBy("group").applyInArrow(lambda t: _across(t, every), "a long, b long").distinct()
+
+    # Large groups grow together by each member's likeliest partner outside its component, until none is a link.
+    for step in count():
+        found = work.save(_verified(work.save(across(False), f"likely{step}"), sets), f"likely_links{step}")
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        component = connected_components(work, links, f"grown{step}_")
     apart = pairs.join(component.toDF("a", "ca"), "a", "left").join(component.toDF("b", "cb"), "b", "left")
     apart = apart.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
-    members = members.join(component, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    across = members.groupBy("group").applyInArrow(_across, "a long, b long").distinct()
-    figures = classes.select(F.col("first.doc_id").alias("id"), "first")
-    across = across.join(figures.toDF("a", "x"), "a").join(figures.toDF("b", "y"), "b").select("x", "y")
-    apart = apart.union(across.mapInArrow(_plausible, "a long, b long")).distinct()
+    rest = across(True).join(figures.toDF("a", "x"), "a").join(figures.toDF("b", "y"), "b").select("x", "y")
+    apart = apart.union(rest.mapInArrow(_plausible, "a long, b long")).distinct()
     apart = work.save(apart.join(tried, ["a", "b"], "left_anti"), "apart")
     links = links.union(work.save(_verified(apart, sets), "more_links"))
     component = connected_components(work, links)
@@ -259,13 +274,25 @@ def link_documents(docs: DataFrame) -> DataFrame:
     return result.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _across(table: pa.Table) -> pa.Table:
-    """All pairs of a signature group whose members lie in different components."""
-    ids, component = table.column("id").to_numpy(), table.column("component_id").to_numpy()
+def _across(table: pa.Table, every: bool) -> pa.Table:
+    """Pairs of a signature group in different components whose sizes and parities allow a link.
+
+    All of them with ``every``, else for each member the one whose parity differs least.
+    """
+    order = np.argsort(table.column("n_shingles").to_numpy(), kind="stable")
+    ids, component, size = (table.column(c).to_numpy()[order] for c in ("id", "component_id", "n_shingles"))
+    parities = [np.frombuffer(p, np.uint64) for p in table.column("parity").to_pylist()]
+    words = min(len(p) for p in parities)
+    parity = np.stack([np.bitwise_xor.reduce(p.reshape(-1, words), 0) for p in parities])[order]
     found = [np.zeros((2, 0), np.int64)]
-    if (component != component[0]).any():
-        for number in range(len(ids)):
-            other = ids[(component != component[number]) & (ids > ids[number])]
-            found.append(np.stack([np.full(len(other), ids[number]), other]))
-    a, b = np.concatenate(found, 1)
-    return pa.table({"a": a, "b": b})
+    for number in range(len(ids)):
+        low = number + 1 if every else np.searchsorted(size, -(-size[number] * PERCENT // 100))
+        near = slice(low, np.searchsorted(size, size[number] * 100 // PERCENT, "right"))
+        differ = np.bitwise_count(parity[near] ^ parity[number]).sum(1, dtype=np.int64)
+        possible = differ <= (size[near] + size[number]) * (100 - PERCENT) // (100 + PERCENT)
+        at = np.flatnonzero(possible & (component[near] != component[number]))
+        if not every:
+            at = at[np.argsort(differ[at], kind="stable")[:1]]
+        found.append(np.stack([np.full(len(at), ids[number]), ids[near][at]]))
+    pairs = np.concatenate(found, 1)
+    return pa.table({"a": pairs.min(0), "b": pairs.max(0)})
