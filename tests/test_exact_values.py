@@ -31,7 +31,9 @@ def test_publishing_again_keeps_earlier_messages(spark, scratch):
     for value in ("first", "second"):
         encoded = spark.createDataFrame([("k", value)], "key string, value string")
         messages.publish_messages(encoded, f"{scratch}/topic")
-    assert {r["value"] for r in spark.read.parquet(f"{scratch}/topic").collect()} == {"first", "second"}
+    published = messages.read_topic(spark, f"{scratch}/topic").orderBy("offset").collect()
+    assert [(r["value"], r["offset"]) for r in published] == [("first", 0), ("second", 1)]
+    assert len({r["partition"] for r in published}) == 1
 
 
 def test_load_with_unknown_column_is_refused(spark, scratch):

@@ -87,3 +87,31 @@ def test_encode_decode_round_trip(spark):
     )
     want = sorted((r["transaction_id"], r["customer_id"], r["amount"], r["timestamp"]) for r in tx.collect())
     assert sorted(tuple(r) for r in back.collect()) == want
+
+
+def test_alert_stream_accepts_published_messages(spark, scratch):
+    from edge_rows import sales_df
+
+    sales = sales_df(spark)
+    encoded = messages.encode_payment_events(sales, keep=["timestamp"])
+    messages.publish_messages(encoded, f"{scratch}/topic", order=["timestamp"])
+    feed = stream.read_topic_stream(spark, f"{scratch}/topic")
+    stream.run_to_sink(stream.spend_alerts_stream(feed), f"{scratch}/sink", f"{scratch}/ckpt")
+    want = alerts.spend_alerts(sales, "customer_id", ["timestamp", "transaction_id"])
+    got = spark.read.parquet(f"{scratch}/sink").select("customer_id", "total")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("customer_id", "total").collect()))
+
+
+def test_ingestion_stores_each_payment_once_across_restarts(spark, scratch):
+    from tillroll.streaming.ingest import ingest_payments
+
+    early, late = msg(1, "C1", 5.0, 0), msg(2, "C1", 7.0, 60)
+    again = (*early[:4], 9, T0 + dt.timedelta(hours=1))  # the first payment, delivered a second time
+    broken = ("C1", "{\"amount\": 3", "payments", 0, 3, T0)
+    for rows in ([again, broken], [late, early]):
+        _log(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        table = ingest_payments(stream.read_message_stream(spark, f"{scratch}/feed"), f"{scratch}/out")
+    assert sorted((r["transaction_id"], r["amount"], r["sale_date"]) for r in table.collect()) == [
+        ("t1", 5.0, T0.date()), ("t2", 7.0, T0.date())
+    ]
+    assert [r["offset"] for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == [3]

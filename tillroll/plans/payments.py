@@ -16,6 +16,7 @@ from ..operators import alerts, ordering, staging
 from ..session import checkpointed, fresh_dir
 from ..sources import messages, tables
 from ..streaming import alerts as stream_alerts
+from ..streaming import ingest
 
 ARRIVAL = ["broker_time", "partition", "offset"]
 
@@ -67,7 +68,34 @@ def encode_payment_events(spark: SparkSession, base_dir: str, out: str | None =
     """Encode every sale as a keyed payment message and publish it to a message folder."""
     out = out or fresh_dir(spark, "payment_topic")
     messages.publish_messages(messages.encode_payment_events(tables.transactions(spark, base_dir)), out)
-    return spark.read.parquet(out).select("key", "value")
+    return messages.read_topic(spark, out).select("key", "value")
+
+
+def publish_then_consume_payments(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Publish stored sales as keyed messages in time order and consume them from the log as a stream."""
+    out = out or fresh_dir(spark, "payment_replay")
+    sales = tables.transactions(spark, base_dir)
+    messages.publish_messages(messages.encode_payment_events(sales, keep=["timestamp"]), f"{out}/topic", order=["timestamp"])
+    stream = messages.decode_payment_messages(stream_alerts.read_topic_stream(spark, f"{out}/topic"), ("partition", "offset", "key"))
+    stream_alerts.run_to_sink(stream, f"{out}/consumed", f"{out}/checkpoint")
+    consumed = spark.read.schema(stream.schema).parquet(f"{out}/consumed")
+    return consumed.select("partition", "offset", "key", *messages.EVENT_FIELDS)
+
+
+def payments_to_sales_table(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the message log into a sales table by day that holds each payment once."""
+    out = out or fresh_dir(spark, "payment_sales")
+    _messages(spark, base_dir).write.parquet(f"{out}/feed")
+    return ingest.ingest_payments(stream_alerts.read_message_stream(spark, f"{out}/feed"), out)
+
+
+PAYMENTS_TO_SALES_TABLE_SQL = f"""
+WITH {_DECODED_CTE}
+SELECT transaction_id, customer_id, product_id, category, amount, quantity, epoch_ms("timestamp") AS "timestamp",
+       status, country, payment_method, CAST(epoch_ms("timestamp") AS DATE) AS sale_date
+FROM decoded WHERE transaction_id IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY transaction_id ORDER BY broker_time, partition, "offset") = 1
+"""
 
 
 def spend_alerts_batch(spark: SparkSession, base_dir: str) -> DataFrame:

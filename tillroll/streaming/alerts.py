@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.money import cents, cents_to_money
 from ..operators.alerts import SPEND_THRESHOLD, WINDOW_THRESHOLD, window_alerts_from_totals, window_totals
-from ..sources.messages import decode_payment_messages
+from ..sources.messages import BROKER_SCHEMA, decode_payment_messages, from_broker
 from ..session import ship_package
 from ..sources.tables import PAYMENT_MESSAGES_SCHEMA
 
@@ -28,12 +28,17 @@ ARRIVAL_ORDER = ["broker_time", "partition", "offset"]
 
 
 def read_message_stream(spark: SparkSession, path: str, files_per_batch: int = 1, fmt: str = "parquet", **options) -> DataFrame:
-    """Stream a message folder (or, with ``fmt="kafka"``, a broker topic given in ``options``)."""
+    """Stream a folder of stored messages (or, with ``fmt="kafka"``, a broker topic given in ``options``)."""
     reader = spark.readStream.format(fmt).options(**options)
     if fmt != "kafka":
         reader = reader.schema(PAYMENT_MESSAGES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
         return reader.load(path)
-    return reader.load()
+    return from_broker(reader.load())
+
+
+def read_topic_stream(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Stream the messages that ``publish_messages`` put into the folder ``path``, from the first offset."""
+    return from_broker(spark.readStream.schema(BROKER_SCHEMA).options(**options).parquet(path))
 
 
 def spend_alerts_stream(messages: DataFrame, threshold: float = SPEND_THRESHOLD) -> DataFrame:
