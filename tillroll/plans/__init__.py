@@ -6,7 +6,7 @@ Each report is a function ``(spark, tables_folder) -> DataFrame``.
 
 from __future__ import annotations
 
-from . import formats, history, landing, marts, nightly, payments, quality, retrieval, revenue
+from . import customers, formats, history, landing, marts, nightly, payments, quality, retrieval, revenue
 
 REPORTS = {
     name: getattr(module, name)
@@ -23,13 +23,14 @@ REPORTS = {
                    "check_not_null", "check_between", "check_in_set", "check_row_count"]),
         (history, ["monthly_history_loads", "with_discount", "load_history", "as_of_version_summary",
                    "as_of_time_read", "discount_coverage_by_month", "table_data_files", "revenue_by_version"]),
-        (landing, ["land_csv_exports", "landing_reconciliation"]),
+        (landing, ["land_csv_exports", "landing_reconciliation", "land_customer_exports", "land_product_exports"]),
+        (customers, ["customer_cohort_retention", "also_bought_products", "spend_alerts_parallel_check"]),
         (formats, ["write_csv_export", "rewrite_timestamp_precision", "orc_round_trip", "storage_footprint",
                    "reconcile_formats"]),
         (payments, ["decode_payment_messages", "encode_payment_events", "spend_alerts_batch", "spend_alerts_stream",
                     "message_spend_alerts", "tumbling_spend_alerts", "sliding_spend_alerts",
                     "tumbling_spend_alerts_stream", "sliding_spend_alerts_stream", "order_by_event_time",
-                    "fraud_review_customers"]),
+                    "fraud_review_customers", "payments_to_sales_table", "publish_then_consume_payments"]),
         (retrieval, ["read_documents", "chunk_documents", "chunk_counts_by_source", "embed_chunks",
                      "build_chunk_index", "retrieve_nearest_chunks", "retrieve_approximate", "assemble_context",
                      "build_prompts", "retrieval_citations", "policy_question_prompts"]),
