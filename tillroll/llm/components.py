@@ -33,22 +33,27 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(nodes[child]), pa.array(nodes[root[child]])], ["a", "b"])
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node points at one smaller node at most, which itself points at none."""
+    ends = edges.selectExpr("a n", "1 up", "0 down").union(edges.selectExpr("b", "0", "1"))
+    ends = ends.groupBy("n").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.where("up + down > 1").isEmpty()
+
+
 def connected_components(work: WorkTables, links: DataFrame, name: str = "components") -> DataFrame:
     """(``id``, ``component_id``) of every node that is linked to a smaller one; others are their own component.
 
     ``links`` has long columns ``a`` and ``b``.  Each round points every node and
     its neighbours at the smallest node among them; it takes about as many
-    rounds as the logarithm of the longest chain.  Hubs are reduced by partial
+    rounds as the logarithm of the longest chain, and ends when every node points
+    straight at the smallest one of its component.  Hubs are reduced by partial
     aggregation and joins that Spark can split.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
     edges = work.save(edges.mapInArrow(_forest, "a long, b long").distinct(), f"{name}0")
-    state, round_ = None, 0
-    while True:
-        figures = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if figures == state:
-            break
-        state, round_ = figures, round_ + 1
+    round_ = 0
+    while not _settled(edges):
+        round_ += 1
         # Larger neighbours of a node go to the smallest node around it.
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("n"), F.least("a", "m").alias("m"))
