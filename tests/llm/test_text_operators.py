@@ -90,9 +90,10 @@ def test_repeat_removal_equals_a_scan_of_all_strings(docs, nothing):
     assert repeat_removal.without_repeats(docs).columns == docs.columns
 
 
-@pytest.mark.parametrize("small_group", [2, 12])
-def test_jaccard_components_equal_all_pairs(spark, docs, nothing, small_group, monkeypatch):
+@pytest.mark.parametrize("small_group, block", [(2, 2), (2, 5000), (12, 5000)])
+def test_jaccard_components_equal_all_pairs(spark, docs, nothing, small_group, block, monkeypatch):
     monkeypatch.setattr(jaccard_join, "SMALL_GROUP", small_group)
+    monkeypatch.setattr(jaccard_join, "BLOCK_MEMBERS", block)
     sets = []
     for text in made_up_texts():
         words = (text or "").lower().split()

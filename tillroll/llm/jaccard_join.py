@@ -37,6 +37,10 @@ CELLS, CELL_ROWS = 1 << 18, 64
 BUCKET_SIGNATURES = 2_000_000
 # Signature groups up to this many classes are compared pair by pair, larger ones start from their first class.
 SMALL_GROUP = 12
+# Members of a large group compared in one task are at most about twice as many as this.
+BLOCK_MEMBERS = 5000
+# Parities have at most this many cells; those of longer texts rule out fewer pairs before verification.
+PARITY_CELLS = 1 << 15
 
 
 def size_bands(largest: int) -> np.ndarray:
@@ -99,15 +103,15 @@ def _class(shingles: np.ndarray) -> int:
 
 
 def _parity(shingles: np.ndarray) -> bytes:
-    """For each of about as many cells as there are shingles, whether an odd number of them falls into it."""
-    cells = 64 << max(len(shingles) // 64, 0).bit_length()
+    """For each of up to about as many cells as there are shingles, whether an odd number of them falls into it."""
+    cells = min(64 << (len(shingles) // 64).bit_length(), PARITY_CELLS)
     at = (mix64(shingles, 11) % np.uint64(cells)).astype(np.int64)
     return np.packbits(np.bincount(at, minlength=cells) & 1).tobytes()
 
 
 def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop pairs whose parities differ in more cells than linked sets can differ in shingles."""
-    for batch in batches:
+    for batch in small_batches(batches):
         keep = []
         for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
             sizes = x["n_shingles"] + y["n_shingles"]
@@ -249,25 +253,30 @@ def link_documents(docs: DataFrame) -> DataFrame:
     def across(every: bool) -> DataFrame:
         """Likely pairs of large groups over the borders of the present components."""
         placed = members.join(component, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-        mixed = placed.groupBy("group").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-        placed = placed.join(mixed.where("low <> high").select("group"), "group", "left_semi").join(figures, "id")
-        placed = placed.select("group", "id", "component_id", "first.n_shingles", "first.parity")
-        return placed.groupBy("group").applyInArrow(lambda t: _across(t, every), "a long, b long").distinct()
+        low, high, n = F.min("component_id"), F.max("component_id"), F.count(F.lit(1))
+        mixed = placed.groupBy("group").agg(low.alias("low"), high.alias("high"), n.alias("n")).where("low <> high")
+        mixed = mixed.select("group", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks"))
+        placed = placed.join(mixed, "group").join(figures, "id").withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+        # Each two blocks of a group meet in one task, so that no task holds a whole large group.
+        others = "filter(sequence(0L, blocks - 1), x -> x <> block or blocks = 1)"
+        meetings = F.expr(f"transform({others}, x -> struct(least(x, block) one, greatest(x, block) two))")
+        placed = placed.withColumn("meeting", F.explode(meetings))
+        placed = placed.select("group", "meeting", "id", "component_id", "first.n_shingles", "first.parity")
+        return placed.groupBy("group", "meeting").applyInArrow(lambda t: _across(t, every), "a long, b long").distinct()
 
     # Large groups grow together by each member's likeliest partner outside its component, until none is a link.
     for step in count():
         found = work.save(_verified(work.save(across(False), f"likely{step}"), sets), f"likely_links{step}")
         if found.isEmpty():
             break
-        links = links.union(found)
-        component = connected_components(work, links, f"grown{step}_")
+        component = connected_components(work, component.toDF("a", "b").union(found), f"grown{step}_")
     apart = pairs.join(component.toDF("a", "ca"), "a", "left").join(component.toDF("b", "cb"), "b", "left")
     apart = apart.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
     rest = across(True).join(figures.toDF("a", "x"), "a").join(figures.toDF("b", "y"), "b").select("x", "y")
     apart = apart.union(rest.mapInArrow(_plausible, "a long, b long")).distinct()
     apart = work.save(apart.join(tried, ["a", "b"], "left_anti"), "apart")
-    links = links.union(work.save(_verified(apart, sets), "more_links"))
-    component = connected_components(work, links)
+    links = work.save(_verified(apart, sets), "more_links")
+    component = connected_components(work, component.toDF("a", "b").union(links))
     classes = classes.select("class", F.col("first.doc_id").alias("id"))
     figures = classes.join(component, "id", "left").select("class", F.coalesce("component_id", "id").alias("component_id"))
     result = profiles.join(figures, "class", "left")
