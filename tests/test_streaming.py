@@ -26,19 +26,14 @@ def _log(spark, rows):
     return spark.createDataFrame(rows, PAYMENT_MESSAGES_SCHEMA)
 
 
-def _run(spark, scratch, rows_parts, query):
-    feed, sink, ckpt = f"{scratch}/feed", f"{scratch}/sink", f"{scratch}/ckpt"
-    dropped = 0
-    for rows in rows_parts:
-        messages.publish_in_arrival_order(_log(spark, rows), feed, 2, ARRIVAL)
-        dropped += stream.run_to_sink(query(stream.read_message_stream(spark, feed)), sink, ckpt).dropped_by_watermark
-    return spark.read.parquet(sink), dropped
+def _run(spark, scratch, rows, query, slices=2):
+    return stream.replay(stream.in_slices(_log(spark, rows), ARRIVAL, slices), slices, query, str(scratch))
 
 
 def test_spend_stream_equals_batch_across_restart(spark, scratch):
     rows = [msg(i, "C1" if i % 3 else "C2", 300.0 + i, i * 10) for i in range(40)]
     rows.append(("C9", "not json", "payments", 0, 99, T0))  # undecodable, skipped
-    out, _ = _run(spark, scratch, [rows[:17], rows[17:]], stream.spend_alerts_stream)
+    out = _run(spark, scratch, rows, stream.spend_alerts_stream, slices=3)
     ev = messages.decode_payment_messages(_log(spark, rows))
     batch = alerts.spend_alerts(ev, "customer_id", ARRIVAL, "amount", ["partition", "offset", "broker_time"])
     got = sorted((r["customer_id"], r["offset"], r["total"]) for r in out.collect())
@@ -48,24 +43,26 @@ def test_spend_stream_equals_batch_across_restart(spark, scratch):
 
 def test_tumbling_stream_closed_windows_match_batch_and_late_event_dropped(spark, scratch):
     rows = [msg(i, "C1", 200.0, i * 30) for i in range(30)]
-    # arrives long after later events, for a window that is already closed
-    rows.append(msg(100, "C1", 900.0, 5, arrival=T0 + dt.timedelta(seconds=901)))
-    rows.append(msg(101, "C1", 0.0, 3600))  # a later event closes the earlier windows
-    out, dropped = _run(spark, scratch, [rows[:12], rows[12:]],
-                        lambda s: stream.window_spend_alerts_stream(s, "5 minutes", None, "5 seconds", 500))
-    ev = messages.decode_payment_messages(_log(spark, rows[:30] + rows[31:]))
+    # these arrive long after later events, for a window that is already closed
+    rows += [msg(100 + i, "C1", 900.0, 5, arrival=T0 + dt.timedelta(seconds=901)) for i in range(4)]
+    rows.append(msg(110, "C1", 0.0, 3600))  # a later event closes the earlier windows
+    out = _run(spark, scratch, rows,
+               lambda s: stream.window_spend_alerts_stream(s, "5 minutes", None, "5 seconds", 500))
+    ev = messages.decode_payment_messages(_log(spark, rows[:30] + rows[34:]))
     batch = alerts.tumbling_spend_alerts(ev, "5 minutes", 500)
     cols = ["window_start", "customer_id", "total_spent", "transaction_count"]
     got = sorted(tuple(r[c] for c in cols) for r in out.collect())
     want = sorted(tuple(r[c] for c in cols) for r in batch.collect())
     assert got == want and len(got) >= 3
-    assert dropped >= 1
+    events = messages.decode_payment_messages(stream.in_slices(_log(spark, rows), ARRIVAL, 2), keep=["slice"])
+    late = stream.late_events(events, "slice", "5 minutes").collect()
+    assert sorted(map(tuple, late)) == [(0, 0), (1, 4)]
 
 
 def test_sliding_stream_matches_batch(spark, scratch):
     rows = [msg(i, "C1", 150.0, i * 20) for i in range(30)] + [msg(200, "C1", 0.0, 7200)]
-    out, _ = _run(spark, scratch, [rows[:10], rows[10:]],
-                  lambda s: stream.window_spend_alerts_stream(s, "5 minutes", "1 minute", "5 seconds", 500))
+    out = _run(spark, scratch, rows,
+               lambda s: stream.window_spend_alerts_stream(s, "5 minutes", "1 minute", "5 seconds", 500))
     batch = alerts.sliding_spend_alerts(messages.decode_payment_messages(_log(spark, rows)), 5, 1, 500)
     cols = ["window_start", "window_end", "customer_id", "total_spent", "transaction_count"]
     got = sorted(tuple(r[c] for c in cols) for r in out.collect())

@@ -224,47 +224,36 @@ FROM decoded
 """
 
 
-def _replay(spark: SparkSession, base_dir: str, run, parts: int = 2, slices: int = 6):
-    """Publish the stored log in arrival-ordered slices and run ``run`` over it in ``parts`` restarts.
+def _replay(spark: SparkSession, base_dir: str, query, *window: str, slices: int = 4) -> DataFrame:
+    """Feed the stored log to ``query`` in arrival order, with a restart after each slice.
 
-    Each part appends its slices to the message folder and resumes the query
-    from its checkpoint.  Per-run metrics (micro-batches, events dropped by
-    the watermark) are written beside the sink as ``run_metrics``.
+    For alerts over a ``window`` (size, and slide if any) the number of events
+    that came too late is written per slice beside the sink as ``late_events``.
     """
-    root = fresh_dir(spark, "payment_stream")
-    numbered = ordering.with_position(_messages(spark, base_dir), ARRIVAL, "_pos")
-    total = numbered.count()
-    per_part = max(1, -(-total // parts))
-    sink, ckpt, feed = f"{root}/sink", f"{root}/checkpoint", f"{root}/messages"
-    metrics = []
-    for p in range(parts):
-        piece = numbered.where((F.col("_pos") > p * per_part) & (F.col("_pos") <= (p + 1) * per_part)).drop("_pos")
-        messages.publish_in_arrival_order(piece, feed, max(1, slices // parts), ARRIVAL)
-        stream = stream_alerts.read_message_stream(spark, feed, files_per_batch=1)
-        done = stream_alerts.run_to_sink(run(stream), sink, ckpt)
-        metrics.append((p + 1, done.batches, done.dropped_by_watermark))
-    spark.createDataFrame(metrics, "run int, micro_batches int, dropped_by_watermark long").write.mode(
-        "overwrite"
-    ).parquet(f"{root}/run_metrics")
-    return spark.read.parquet(sink), sum(m[2] for m in metrics)
+    folder = fresh_dir(spark, "payment_stream")
+    log = stream_alerts.in_slices(_messages(spark, base_dir), ARRIVAL, slices)
+    if window:
+        events = messages.decode_payment_messages(log, keep=["slice"])
+        stream_alerts.late_events(events, "slice", *window).write.parquet(f"{folder}/late_events")
+    return stream_alerts.replay(log, slices, query, folder)
 
 
 def spend_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Streaming resetting-spend alerts over the message log, stopped and restarted once."""
-    out, _ = _replay(spark, base_dir, stream_alerts.spend_alerts_stream)
+    """Streaming resetting-spend alerts over the message log, stopped and restarted on the way."""
+    out = _replay(spark, base_dir, stream_alerts.spend_alerts_stream)
     return out.select("customer_id", "total", "partition", "offset", "broker_time")
 
 
 def tumbling_spend_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming 5-minute tumbling spend alerts with a 5-second watermark."""
-    out, _ = _replay(spark, base_dir, lambda s: stream_alerts.window_spend_alerts_stream(s, "5 minutes"))
-    return out
+    window = ("5 minutes",)
+    return _replay(spark, base_dir, lambda s: stream_alerts.window_spend_alerts_stream(s, *window), *window)
 
 
 def sliding_spend_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming 5-minute, 1-minute-step spend alerts with a 5-second watermark."""
-    out, _ = _replay(spark, base_dir, lambda s: stream_alerts.window_spend_alerts_stream(s, "5 minutes", "1 minute"))
-    return out
+    window = ("5 minutes", "1 minute")
+    return _replay(spark, base_dir, lambda s: stream_alerts.window_spend_alerts_stream(s, *window), *window)
 
 
 def fraud_review_customers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -129,20 +129,3 @@ def publish_messages(
         "partition",
     )
     placed.write.mode("append").partitionBy("topic", "partition").parquet(path)
-
-
-def publish_in_arrival_order(messages: DataFrame, path: str, slices: int, order: list) -> None:
-    """Append a message log to ``path`` in ``slices`` consecutive files, oldest first.
-
-    A file source reads files in the order they were written, so writing
-    the log as successive slices replays it in arrival order, one slice per
-    micro-batch when the stream reads one file per trigger.
-    """
-    from ..operators.ordering import with_position
-
-    numbered = with_position(messages, order, "_pos")
-    total = numbered.count()
-    step = max(1, -(-total // slices))
-    for i in range(slices):
-        part = numbered.where((F.col("_pos") > i * step) & (F.col("_pos") <= (i + 1) * step)).drop("_pos")
-        part.coalesce(1).write.mode("append").parquet(path)

@@ -9,17 +9,17 @@ repeated output.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.money import cents, cents_to_money
 from ..operators.alerts import SPEND_THRESHOLD, WINDOW_THRESHOLD, window_alerts_from_totals, window_totals
+from ..operators.ordering import with_position
 from ..sources.messages import BROKER_SCHEMA, decode_payment_messages, from_broker
 from ..session import ship_package
 from ..sources.tables import PAYMENT_MESSAGES_SCHEMA
@@ -27,12 +27,11 @@ from ..sources.tables import PAYMENT_MESSAGES_SCHEMA
 ARRIVAL_ORDER = ["broker_time", "partition", "offset"]
 
 
-def read_message_stream(spark: SparkSession, path: str, files_per_batch: int = 1, fmt: str = "parquet", **options) -> DataFrame:
+def read_message_stream(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Stream a folder of stored messages (or, with ``fmt="kafka"``, a broker topic given in ``options``)."""
     reader = spark.readStream.format(fmt).options(**options)
     if fmt != "kafka":
-        reader = reader.schema(PAYMENT_MESSAGES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-        return reader.load(path)
+        return reader.schema(PAYMENT_MESSAGES_SCHEMA).load(path)
     return from_broker(reader.load())
 
 
@@ -114,30 +113,49 @@ def window_spend_alerts_stream(
     return window_alerts_from_totals(window_totals(events, size, slide), threshold)
 
 
-@dataclass
-class StreamRun:
-    """Where a finished run wrote, and what its last progress reports said."""
-
-    sink: str
-    checkpoint: str
-    dropped_by_watermark: int
-    batches: int
-
-
 def run_to_sink(
     stream: DataFrame, sink: str, checkpoint: str, query_name: str | None = None, fmt: str = "parquet"
-) -> StreamRun:
+) -> None:
     """Process everything available now, appending to a sink (Parquet by default, or console), then stop."""
     writer = stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    query = writer.trigger(availableNow=True).start(sink) if fmt != "console" else writer.trigger(availableNow=True).start()
+    writer = writer.trigger(availableNow=True)
+    query = writer.start(sink) if fmt != "console" else writer.start()
     query.awaitTermination()
-    dropped = 0
-    batches = 0
-    for p in query.recentProgress:
-        batches += 1
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            dropped += int(value or 0)
-    return StreamRun(sink, checkpoint, dropped, batches)
+
+
+def in_slices(log: DataFrame, order: list[str | Column], slices: int) -> DataFrame:
+    """A stored log with a column ``slice``: 0 for its oldest part by ``order``, then 1, and so on."""
+    numbered = with_position(log, order, "_pos")
+    size = max(1, -(-numbered.count() // slices))
+    return numbered.withColumn("slice", F.floor((F.col("_pos") - 1) / size).cast("int")).drop("_pos")
+
+
+def replay(sliced: DataFrame, slices: int, query: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Run a streaming query over a log from ``in_slices`` and return what it wrote to its sink.
+
+    Each slice is appended to the message folder by many tasks and read as one
+    micro-batch; the query stops after it and restarts from its checkpoint.
+    """
+    spark = sliced.sparkSession
+    for i in range(slices):
+        sliced.where(F.col("slice") == i).drop("slice").write.mode("append").parquet(f"{folder}/messages")
+        messages = read_message_stream(spark, f"{folder}/messages")
+        run_to_sink(query(messages), f"{folder}/sink", f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/sink")
+
+
+def late_events(events: DataFrame, batch: str, size: str, slide: str | None = None, delay: str = "5 seconds") -> DataFrame:
+    """Per micro-batch (column ``batch``), the number of events that a window had already closed without.
+
+    A window is closed once the latest event time of earlier batches, less
+    ``delay``, has reached its end.
+    """
+    newest = events.groupBy(batch).agg(F.max("event_time").alias("_newest"))
+    earlier = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+    closed = newest.select(batch, (F.max("_newest").over(earlier) - F.expr(f"interval {delay}")).alias("_closed"))
+    # The first window to close among those of an event ends with the slide that the event falls into.
+    ends = events.select(batch, F.window("event_time", slide or size)["end"].alias("_end"))
+    late = F.count_if(F.col("_end") <= F.col("_closed"))
+    return ends.join(F.broadcast(closed), batch).groupBy(batch).agg(late.alias("late_events"))
