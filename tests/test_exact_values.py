@@ -45,3 +45,11 @@ def test_load_with_unknown_column_is_refused(spark, scratch):
 
 def test_search_is_exact_unless_asked_otherwise():
     assert retrieval.retrieve_chunks.__defaults__[-1] is False
+
+
+def test_csv_keeps_line_breaks_quotes_and_empty_texts(spark, scratch):
+    rows = [(1, "two\nlines"), (2, ""), (3, None), (4, ' "quoted", padded '), (5, "back\\slash")]
+    table = spark.createDataFrame(rows, "id long, text string")
+    files.write_csv(table, f"{scratch}/csv")
+    back = files.read_csv_typed(spark, f"{scratch}/csv", table.schema, multiLine=True)
+    assert sorted(map(tuple, back.collect())) == rows
