@@ -27,6 +27,16 @@ def test_vector_links_equal_all_pairs(spark):
     assert vector_dedup.link_vectors(frame.where("vec_id < 0")).count() == 0
 
 
+def test_clusters_larger_than_a_window_are_counted_whole(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK_BYTES", 16_000)
+    random = np.random.default_rng(5)
+    x = random.normal(size=(2, 16))[np.arange(900) % 3 // 2] + random.normal(size=(900, 16)) * np.linspace(0.02, 0.3, 900)[:, None]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vector_dedup.link_vectors(frame, window=32).collect()}
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert got == dict(enumerate(((x @ x.T >= 0.95).sum(1) - 1).tolist()))
+
+
 def test_page_text_keeps_the_article_only(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>';</script></head><body><nav><a href='/'>Home</a></nav>"
