@@ -60,6 +60,19 @@ def test_page_text_keeps_the_article_only(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+def page_texts(spark, pages):
+    rows = [(i, "http://a.example/x", p) for i, p in enumerate(pages)]
+    found = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found)]
+
+
+def test_pages_that_differ_in_a_container_keep_its_text(spark):
+    pages = [f"<article><h1>T</h1>{p}</article>" for p in ("<ul><li>a</li></ul>", "<ol><li>b</li></ol>")]
+    pages += [f"<article><h1>T</h1><div{c}><p>{t}</p></div></article>" for c, t in (("", "c"), (" class='ad'", "Buy"))]
+    assert page_texts(spark, pages[:2]) == ["T\n\na", "T\n\nb"]
+    assert page_texts(spark, pages[2:]) == ["T\n\nc", "T"]
+
+
 def test_wrappers_align_into_one_expression():
     short, long = (html_text.stream(f"<ul>{'<li>x</li>' * n}</ul><p>t</p>") for n in (1, 4))
     wrapper = html_text.align(short, long)

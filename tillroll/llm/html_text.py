@@ -4,9 +4,10 @@ Pages of one host come from few templates.  A page is read as a stream of block
 tags and text marks.  The streams of a host are aligned one after the other into
 one union-free regular expression, the host's wrapper: runs that occur several
 times in a row become repeated groups, parts that some pages lack become
-optional groups, and text becomes slots.  The wrapper's slots are then divided
-into article text and surroundings (menus, notices, adverts, comments ...), and
-each page yields the text of its article slots.
+optional groups, and text becomes slots, which keep the path of containers they
+have on their pages.  The wrapper's slots are then divided into article text and
+surroundings (menus, notices, adverts, comments ...), and each page yields the
+text of its article slots.
 """
 
 from __future__ import annotations
@@ -91,8 +92,12 @@ def slots(html: str) -> Iterator[tuple[str, str, str]]:
         yield "text", html[end:], joined
 
 
-def stream(html: str) -> tuple:
-    """The page's block tags and text marks, with runs that repeat in a row folded into groups."""
+def stream(html: str, with_paths: bool = False) -> tuple:
+    """The page's block tags and text marks, with runs that repeat in a row folded into groups.
+
+    ``with_paths`` adds to each text mark the path of its open containers, so that
+    only text in the same place is aligned.
+    """
     out: list = []
 
     def add(token) -> None:
@@ -107,10 +112,11 @@ def stream(html: str) -> tuple:
                 out[-2 * n :] = [("+", run)]
                 return
 
-    for kind, value, _ in slots(html):
+    for kind, value, path in slots(html):
         if kind == "text":
-            if value.strip() and (not out or out[-1] != TEXT):
-                add(TEXT)
+            mark = TEXT + path if with_paths else TEXT
+            if value.strip() and (not out or out[-1] != mark):
+                add(mark)
         elif kind != "inline":
             add(("/" if kind == "close" else "") + value)
     return tuple(out)
@@ -146,31 +152,22 @@ def _flat(wrapper: tuple) -> Iterator[str]:
             yield token
 
 
-def article_paths(wrapper: tuple) -> list[str]:
-    """Paths of the wrapper's slots that hold article text.
+def _marked(path: str) -> bool:
+    """Whether the path lies in an element that marks an article."""
+    return not {"article", "main"}.isdisjoint(path.split("/"))
 
-    If the host marks its articles (``article`` or ``main``), these hold it;
-    otherwise all of the page does.  Surroundings are left out either way; a
-    header inside an article belongs to it.
-    """
-    path, found = [], set()
-    for token in _flat(wrapper):
-        if token == TEXT:
-            found.add("/".join(path))
-        elif token.startswith("/"):
-            if token[1:] in path:
-                del path[len(path) - 1 - path[::-1].index(token[1:]) :]
-        elif token.rstrip("!") in CONTAINERS:
-            path.append(token)
-
-    def inside(path: str) -> bool:
-        parts = path.split("/")
-        start = next((i for i, p in enumerate(parts) if p in ("article", "main")), len(parts))
-        return not any(p.endswith("!") and not (p == "header!" and i > start) for i, p in enumerate(parts))
-
-    kept = {p for p in found if inside(p)}
-    marked = {p for p in kept if {"article", "main"} & set(p.split("/"))}
-    return sorted(marked or kept)
+
+def _inside(path: str) -> bool:
+    """Whether the path lies outside all surroundings; a header inside an article belongs to it."""
+    parts = path.split("/")
+    start = next((i for i, p in enumerate(parts) if p in ("article", "main")), len(parts))
+    return not any(p.endswith("!") and not (p == "header!" and i > start) for i, p in enumerate(parts))
+
+
+def article_paths(wrapper: tuple) -> set[str]:
+    """Paths of the wrapper's slots that hold article text: all but surroundings, or the marked ones if there are any."""
+    kept = {t[len(TEXT) :] for t in _flat(wrapper) if t.startswith(TEXT) and _inside(t[len(TEXT) :])}
+    return {path for path in kept if _marked(path)} or kept
 
 
 def article_text(html: str, paths: set[str]) -> str:
@@ -206,7 +203,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = {(h, stream(t)) for h, t in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())}
+            found = {(h, stream(t, with_paths=True)) for h, t in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())}
             hosts, tokens = zip(*found)
             yield pa.RecordBatch.from_arrays([pa.array(hosts), pa.array(map(json.dumps, tokens))], ["host", "stream"])
 
@@ -229,7 +226,7 @@ def extract(pages: DataFrame) -> DataFrame:
             found = []
             for html, wrapper in zip(batch.column("html").to_pylist(), batch.column("stream").to_pylist()):
                 if wrapper not in known:
-                    known[wrapper] = set(article_paths(_nested(json.loads(wrapper))))
+                    known[wrapper] = article_paths(_nested(json.loads(wrapper)))
                 found.append(article_text(html, known[wrapper]))
             columns = [batch.column("page_id"), batch.column("url"), pa.array(found), pa.array(map(len, found), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
