@@ -66,6 +66,11 @@ def page_texts(spark, pages):
     return [r.text for r in sorted(found)]
 
 
+def test_pages_without_article_tags_keep_their_text(spark):
+    pages = ["<article><p>One</p></article><div>More</div>", "<nav>Menu</nav><div><p>Two</p></div>", "<article></article><div>More</div>"]
+    assert page_texts(spark, pages) == ["One", "Two", ""]
+
+
 def test_pages_that_differ_in_a_container_keep_its_text(spark):
     pages = [f"<article><h1>T</h1>{p}</article>" for p in ("<ul><li>a</li></ul>", "<ol><li>b</li></ol>")]
     pages += [f"<article><h1>T</h1><div{c}><p>{t}</p></div></article>" for c, t in (("", "c"), (" class='ad'", "Buy"))]

@@ -165,15 +165,20 @@ def _inside(path: str) -> bool:
 
 
 def article_paths(wrapper: tuple) -> set[str]:
-    """Paths of the wrapper's slots that hold article text: all but surroundings, or the marked ones if there are any."""
-    kept = {t[len(TEXT) :] for t in _flat(wrapper) if t.startswith(TEXT) and _inside(t[len(TEXT) :])}
-    return {path for path in kept if _marked(path)} or kept
+    """Paths of the wrapper's slots that can hold article text: all but surroundings."""
+    return {t[len(TEXT) :] for t in _flat(wrapper) if t.startswith(TEXT) and _inside(t[len(TEXT) :])}
 
 
 def article_text(html: str, paths: set[str]) -> str:
-    """The blocks of the slots in ``paths``: references decoded, white space made one space, joined by an empty line."""
+    """The blocks of the slots in ``paths``: references decoded, white space made one space, joined by an empty line.
+
+    If the page marks its article (``article`` or ``main``), only slots in there count.
+    """
     blocks, parts = [], []
-    for kind, value, path in slots(html):
+    events = list(slots(html))
+    if any(_marked(path) and _inside(path) for path in {path for _, _, path in events}):
+        paths = {path for path in paths if _marked(path)}
+    for kind, value, path in events:
         if kind == "text":
             if path in paths:
                 parts.append(value)
