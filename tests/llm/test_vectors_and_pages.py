@@ -78,6 +78,14 @@ def test_pages_that_differ_in_a_container_keep_its_text(spark):
     assert page_texts(spark, pages[2:]) == ["T\n\nc", "T"]
 
 
+def test_wrappers_of_a_large_host_meet_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "PART_STREAMS", 2)
+    monkeypatch.setattr(html_text, "FAN_IN", 2)
+    tags = ["ul", "ol", "table", "div", "section", "dl", "blockquote", "figure", "details"]
+    pages = [f"<article><{a}><{b}><p>{a} {b}</p></{b}></{a}></article>" for a in tags for b in tags]
+    assert page_texts(spark, pages) == [f"{a} {b}" for a in tags for b in tags]
+
+
 def test_wrappers_align_into_one_expression():
     short, long = (html_text.stream(f"<ul>{'<li>x</li>' * n}</ul><p>t</p>") for n in (1, 4))
     wrapper = html_text.align(short, long)

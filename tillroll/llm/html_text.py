@@ -19,7 +19,7 @@ from difflib import SequenceMatcher
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import WorkTables, small_batches
@@ -51,8 +51,9 @@ SURROUNDING_NAMES = frozenset(
 # Longest run of stream tokens that is recognised as a repeated group.
 LONGEST_GROUP = 12
 TEXT = "#"
-# Streams aligned in one task; wrappers of a host's parts are then aligned with each other.
+# Streams aligned in one task, and wrappers of a host's parts that are then aligned with each other in one task.
 PART_STREAMS = 500
+FAN_IN = 16
 
 
 def _label(name: str, attributes: str) -> str:
@@ -217,13 +218,22 @@ def extract(pages: DataFrame) -> DataFrame:
         wrapper = tokens[0]
         for other in tokens[1:]:
             wrapper = align(wrapper, other)
-        return pa.table({"host": table.column("host")[:1], "stream": [json.dumps(wrapper)]})
+        return pa.table({"host": table.column("host")[:1], "part": table.column("part")[:1], "stream": [json.dumps(wrapper)]})
 
     distinct = work.save(rows.select("host", "html").mapInArrow(streams, "host string, stream string").distinct(), "streams")
-    part = F.pmod(F.xxhash64("stream"), F.ceil(F.count(F.lit(1)).over(Window.partitionBy("host")) / PART_STREAMS))
-    wrappers = distinct.withColumn("part", part).groupBy("host", "part").applyInArrow(infer, "host string, stream string")
-    wrappers = wrappers.groupBy("host").applyInArrow(infer, "host string, stream string")
-    wrappers = work.save(wrappers, "wrappers").withColumnRenamed("host", "_host")
+    parts = F.ceil(F.count(F.lit(1)) / PART_STREAMS).alias("parts")
+    large = work.save(distinct.groupBy("host").agg(parts).where("parts > 1"), "large_hosts")
+    part = F.expr("coalesce(pmod(xxhash64(stream), parts), 0L)").alias("part")
+    wrappers = distinct.join(F.broadcast(large), "host", "left").select("host", part, "stream")
+    left, round_ = large.agg(F.max("parts")).first()[0] or 1, 0
+    while True:
+        wrappers = wrappers.groupBy("host", "part").applyInArrow(infer, "host string, part long, stream string")
+        wrappers = work.save(wrappers, f"wrappers{round_}")
+        if left == 1:
+            break
+        wrappers = wrappers.withColumn("part", F.floor(F.col("part") / FAN_IN))
+        left, round_ = -(-left // FAN_IN), round_ + 1
+    wrappers = wrappers.select(F.col("host").alias("_host"), "stream")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, set[str]] = {}
