@@ -146,6 +146,19 @@ def test_packing_is_whole_gapless_and_tight(docs, nothing):
     assert packing.pack(nothing).count() == 0
 
 
+@pytest.mark.parametrize("counts", [{100: 10_000}, {n: 50 + n for n in range(20, 300, 7)}, {1: 5000}, {30: 9, 1500: 4}])
+def test_short_pieces_fill_sequences(counts):
+    plan = packing.packing_plan(counts, 2048)
+    used = collections.Counter()
+    for pattern, n in plan:
+        assert sum(pattern) <= 2048
+        for length in pattern:
+            used[length] += n
+    assert used == counts
+    least = max(-(-sum(k * n for k, n in counts.items()) // 2048), sum(n for k, n in counts.items() if k > 1024))
+    assert sum(n for _, n in plan) <= 1.03 * least + 1
+
+
 def test_longest_match_counts_equal_greedy_splitting(docs):
     vocabulary = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     entries = set(vocabulary)

@@ -3,8 +3,8 @@
 Only the counts of piece lengths matter for a good packing, and there are no
 more different lengths than a sequence has tokens.  Patterns of a few lengths
 that fill a sequence are enumerated, non-negative least squares finds how often
-to repeat each so that together they use up the counts, and the rounded-off
-rest is packed by best fit.  Every piece then looks up its place from its rank
+to repeat each so that together they use up the counts, and the rest, such as
+short pieces of which a sequence holds many, is packed by best fit.  Every piece then looks up its place from its rank
 among the pieces of its length.
 """
 
@@ -26,6 +26,8 @@ END_ID = 0
 # Second lengths tried with each first length when patterns are enumerated, and steps of the least-squares fit.
 PARTNERS = 48
 FIT_STEPS = 400
+# Patterns are fitted only if they fill at least this share of a sequence.
+FULL = 0.99
 
 
 def _best_fit(lengths: list[int], room: int) -> int:
@@ -35,7 +37,7 @@ def _best_fit(lengths: list[int], room: int) -> int:
 
 
 def _patterns(lengths: list[int], capacity: int) -> np.ndarray:
-    """Patterns of up to four lengths (0: none) that fill a sequence as far as the given lengths allow."""
+    """Patterns of up to four lengths (0: none) that leave next to nothing of a sequence empty."""
     found = set()
     for first in lengths:
         room = capacity - first
@@ -45,8 +47,9 @@ def _patterns(lengths: list[int], capacity: int) -> np.ndarray:
         for second in tried:
             third = _best_fit(lengths, room - second) if second else 0
             fourth = _best_fit(lengths, room - second - third) if third else 0
-            found.add(tuple(sorted((first, second, third, fourth), reverse=True)))
-    return np.array(sorted(found), np.int64)
+            if first + second + third + fourth >= FULL * capacity:
+                found.add(tuple(sorted((first, second, third, fourth), reverse=True)))
+    return np.array(sorted(found), np.int64).reshape(-1, 4)
 
 
 def _fit(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
