@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import jaccard_join, mixing, packing, quality, repeat_removal
-from tillroll.llm.common import WorkTables, documents
+from tillroll.llm.common import WorkTables, documents, numbered
 
 
 def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
@@ -24,15 +24,22 @@ def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
     return docs.select(*columns)
 
 
+def _with_row_numbers(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``position`` of its own for every row, ascending by ``doc_id`` with missing ids last."""
+    return numbered(WorkTables(spark, "rows"), docs, [F.asc_nulls_last("doc_id"), "text"], "rows")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that failed."""
     return _with_text(quality.judge(docs).where("kept"), F.col("clean_text"), docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = jaccard_join.link_documents(docs.select("doc_id", "text"))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near-duplicates, that with the smallest id; ids may be missing or repeated."""
+    rows = _with_row_numbers(spark, docs)
+    groups = jaccard_join.link_documents(rows.select(F.col("position").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("position"))
+    return rows.join(first, "position", "left_semi").select(*docs.columns)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +49,10 @@ def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the weighted mix of sources takes it."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    copies = copies.select(F.col("doc_id").alias("_id"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("_copies"))
-    return docs.join(copies, docs["doc_id"] == copies["_id"]).withColumn("_copy", F.explode("_copies")).select(*docs.columns)
+    rows = _with_row_numbers(spark, docs)
+    copies = mixing.mix(rows.select(F.col("position").alias("doc_id"), "source", "text")).where("copies > 0")
+    copies = copies.select(F.col("doc_id").alias("position"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("_copies"))
+    return rows.join(copies, "position").withColumn("_copy", F.explode("_copies")).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir, ship_package
@@ -72,7 +72,7 @@ def as_text(column: str = "text"):
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def numbered(work: WorkTables, df: DataFrame, keys: list[str], name: str) -> DataFrame:
+def numbered(work: WorkTables, df: DataFrame, keys: list[str | Column], name: str) -> DataFrame:
     """``df`` with a ``position`` from 0 in the order of ``keys``, without gathering rows in one task.
 
     Rows are sorted over range partitions and written with their place inside

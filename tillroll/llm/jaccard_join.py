@@ -196,7 +196,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles`` and
     ``component_id``, the smallest ``doc_id`` reachable over links.  Words are
     lower-cased (A-Z).  Texts of fewer than five words are one shingle; null and
-    empty texts have none and link with nothing.
+    empty texts have none and link with nothing.  Rows without ``doc_id`` belong to
+    the component of rows with an equal set, and link with no others.
     """
     spark = docs.sparkSession
     work = WorkTables(spark, "jaccard-join")
@@ -235,7 +236,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     shared = work.save(shared, "shared")
     # Documents with equal sets are represented by the one with the smallest id.
     first = F.min(F.struct("doc_id", "n_shingles", "parity")).alias("first")
-    classes = work.save(profiles.where("class is not null").groupBy("class").agg(first), "classes")
+    classes = work.save(profiles.where("class is not null and doc_id is not null").groupBy("class").agg(first), "classes")
     left, right = classes.toDF("a", "x"), classes.toDF("b", "y")
     pairs = shared.where("not grouped").select("a", "b").distinct().join(left, "a").join(right, "b").select("x", "y")
     pairs = work.save(pairs.mapInArrow(_plausible, "a long, b long"), "pairs")
