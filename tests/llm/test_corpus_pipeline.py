@@ -1,7 +1,9 @@
-"""Stages of the corpus pipeline on rows whose ids are missing or repeated."""
+"""Stages of the corpus pipeline on rows whose ids are missing or repeated, and links of small documents."""
 
 import collections
 
+import numpy as np
+
 import corpus_pipeline
 from tillroll.llm import jaccard_join
 
@@ -31,3 +33,12 @@ def test_mix_takes_rows_without_id(spark):
 def test_equal_documents_stay_linked_beside_one_without_id(spark):
     rows = [(None, "a", text(0)), (1, "a", text(0)), (2, "a", text(0))]
     assert {r.component_id for r in jaccard_join.link_documents(frame(spark, rows)).collect()} == {1}
+
+
+def test_small_linked_sets_share_a_signature():
+    tops, frequent = jaccard_join.size_bands(400), np.zeros(jaccard_join.CELLS, bool)
+    for seed in (44964, 10013080, 10052167, 40031123):
+        size = 36 + seed % 31
+        shingles = np.random.default_rng(seed).integers(0, 2**63, size * 2, dtype=np.uint64)
+        one, other = (jaccard_join.signatures(np.sort(shingles[:n]), frequent, tops) for n in (size, size - size // 4))
+        assert np.intersect1d(one, other).size

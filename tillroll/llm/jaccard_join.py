@@ -28,9 +28,10 @@ from .components import connected_components
 from .shingles import shingle_sets
 
 PERCENT = 75
-# Partitions per shingle of a band's largest set; smaller bands have one partition per shingle.
+# Partitions per shingle of a band's largest set; smaller bands have one partition per shingle, since
+# in those one of two linked sets can fill too few partitions while the other fills enough.
 PARTITIONS_PER_SHINGLE = 0.42
-SMALL_BAND = 60
+SMALL_BAND = 150
 # Cells of the frequency sketch, and how it is cut into rows.
 CELLS, CELL_ROWS = 1 << 18, 64
 # Signatures handled in one group at most on average.
