@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from . import html_text, jaccard_join, mixing, packing, quality, repeat_removal, token_counts, token_files, toxicity, vector_dedup
+from . import html_text, jaccard_join, mixing, packing, quality, ranked_search, repeat_removal, token_counts, token_files, toxicity, vector_dedup
 from .common import documents
 
 
@@ -66,3 +66,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 50-byte passages of earlier ones."""
     return repeat_removal.removal_digests(documents(spark, folder, "doc_id", "text"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for every benchmark item."""
+    items = read_table(spark, folder, "benchmark", ("item_id", "text"))
+    return ranked_search.search(documents(spark, folder, "doc_id", "text"), items)
