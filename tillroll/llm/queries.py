@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from . import html_text, jaccard_join, mixing, packing, quality, ranked_search, repeat_removal, token_counts, token_files, toxicity, vector_dedup
+from . import html_text, jaccard_join, mixing, packing, quality, ranked_search, repeat_removal, token_counts, token_files, toxicity, vector_dedup, vector_search
 from .common import documents
 
 
@@ -72,3 +72,9 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 best documents for every benchmark item."""
     items = read_table(spark, folder, "benchmark", ("item_id", "text"))
     return ranked_search.search(documents(spark, folder, "doc_id", "text"), items)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    vectors = read_table(spark, folder, "embeddings", ("vec_id", "embedding"))
+    return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"))
