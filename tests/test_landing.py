@@ -103,3 +103,10 @@ def test_landing_matches_python_csv_reading_on_export_lines(spark, sf001):
     rejected = sum(1 for kind, _ in want if kind == "rejected")
     counts = landing.landing_counts(lines).agg({"rejected": "sum"}).first()[0]
     assert counts == rejected
+
+
+def test_only_one_carriage_return_ends_a_line(spark):
+    row = "t1,c1,p1,Books,5.00,1,2026-01-01 10:00:00,completed,UK,credit_card"
+    lines = spark.createDataFrame([("f.csv", 2, row + "\r"), ("f.csv", 3, row + "\r\r")], "file_name string, line_no long, line string")
+    found = {r.line_no: r.payment_method for r in landing.parse_lines(lines).where("_outcome = 'landed'").collect()}
+    assert found == {2: "credit_card", 3: "credit_card\r"}

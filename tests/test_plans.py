@@ -23,17 +23,17 @@ def test_flagship_reads_only_needed_columns_and_pushes_status(spark, sf001):
     assert "HashAggregate" in p and "partial_sum" in p
 
 
-def test_product_join_is_broadcast_after_size_check(spark, sf001):
+def test_small_catalogue_is_broadcast(spark, sf001):
     p = plan(agg.product_revenue(tables.transactions(spark, sf001), tables.products(spark, sf001)))
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
 
 
-def test_large_dimension_is_not_hinted(spark, sf001):
+def test_catalogue_above_the_byte_threshold_is_shuffled(spark, sf001):
     tx = tables.transactions(spark, sf001)
     prods = tables.products(spark, sf001)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
     try:
-        p = plan(joins.enrich_broadcast(tx, prods, ("product_name",), max_rows=10))
+        p = plan(joins.enrich_broadcast(tx, prods, ("product_name",)))
         assert "SortMergeJoin" in p or "ShuffledHashJoin" in p
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

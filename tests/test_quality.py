@@ -140,3 +140,13 @@ def test_build_marts_publishes_only_when_tests_pass(spark, scratch):
     else:
         raise AssertionError("build did not fail")
     assert spark.read.parquet(f"{scratch}/marts/agg_daily_revenue").count() == before
+
+
+def test_accepted_values_count_each_value_once(spark):
+    from edge_rows import customers_df, sales_df
+
+    sales = sales_df(spark).where("status = 'completed'")
+    bad = sales.withColumn("country", F.lit("Atlantis")).unionByName(sales)
+    report = quality.validate_staging(bad.withColumnRenamed("timestamp", "transaction_ts"), customers_df(spark))
+    found = {(r.column_name, r.check_name): (r.unexpected_count, r.element_count) for r in report.where("model_name = 'stg_transactions'").collect()}
+    assert found["country", "accepted_values"] == (1, bad.count()) and found["category", "accepted_values"][0] == 0

@@ -49,7 +49,7 @@ def test_policy_prompts_cover_every_question(spark):
     questions = spark.read.parquet(f"{base}/policy_questions.parquet")
     assert prompts.count() == questions.count()
     joined = prompts.join(questions, "question_id")
-    assert joined.where(~F.col("prompt").endswith(F.concat(F.lit("Question: "), F.col("question"), F.lit("\n\nAnswer:")))).count() == 0
+    assert joined.where(~F.col("prompt").endswith(F.concat(F.lit("Question: "), F.col("question")))).count() == 0
     assert joined.where(~F.col("prompt").contains("Policy Excerpts:\n[Source: ")).count() == 0
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import COMPLETED, is_status
 from ..functions.money import cents, cents_sum, cents_to_money, money_sum, usable
-from .joins import BROADCAST_ROW_LIMIT, enrich_broadcast
+from .joins import enrich_broadcast
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -44,13 +44,13 @@ def revenue_by_category_country(tx: DataFrame, status: str = COMPLETED) -> DataF
     )
 
 
-def product_revenue(tx: DataFrame, products: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def product_revenue(tx: DataFrame, products: DataFrame) -> DataFrame:
     """Sales count and revenue per product name over all statuses.
 
     Products with equal names merge; sales of unknown products form the NULL
     name group.
     """
-    named = enrich_broadcast(tx.select("product_id", "amount"), products, ("product_name",), max_rows)
+    named = enrich_broadcast(tx.select("product_id", "amount"), products, ("product_name",))
     return named.groupBy("product_name").agg(
         F.count(F.lit(1)).alias("num_sales"), money_sum("amount").alias("total_revenue")
     )

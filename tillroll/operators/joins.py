@@ -1,9 +1,8 @@
 """Joins of sales to their dimensions.
 
-Every join here is a single-key left outer equi-join.  A dimension is only
-broadcast after its row count has been measured against a bound; above the
-bound the join is left to the planner (sort-merge, with adaptive execution
-free to re-plan it at run time).
+Every join here is a single-key left outer equi-join.  Dimensions are slimmed to
+the columns asked for; Spark broadcasts them when their bytes lie below its
+threshold (``spark.sql.autoBroadcastJoinThreshold``) and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -13,19 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The size check is a bounded job: it stops counting after ``max_rows + 1``
-    rows, so it costs little even on a large table.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
 
 def enrich_sort_merge(tx: DataFrame, products: DataFrame) -> DataFrame:
     """Add all product columns through a shuffle (sort-merge) join."""
@@ -37,9 +23,8 @@ def enrich_broadcast(
     tx: DataFrame,
     products: DataFrame,
     columns: Sequence[str] = ("product_name", "price"),
-    max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Add the chosen catalogue columns, broadcasting the slimmed catalogue.
+    """Add the chosen catalogue columns; the slimmed catalogue is broadcast if its bytes allow.
 
     Sales keep their own columns and order; unknown or NULL product ids get
     NULLs.  ``category`` of the catalogue is exposed as ``product_category``.
@@ -48,7 +33,7 @@ def enrich_broadcast(
     dim = products.select("product_id", *[F.col(c).alias(renames.get(c, c)) for c in columns])
     out_cols = [F.col(f"tx.{c}") for c in tx.columns] + [F.col(f"dim.{renames.get(c, c)}") for c in columns]
     joined = tx.alias("tx").join(
-        broadcast_if_small(dim, max_rows).alias("dim"),
+        dim.alias("dim"),
         F.col("tx.product_id") == F.col("dim.product_id"),
         "left",
     )

@@ -284,18 +284,18 @@ def validate_staging(
 
     ``unique`` counts distinct non-NULL values occurring more than once;
     ``not_null`` counts NULL rows (NaN is a value); ``accepted_values``
-    counts rows whose non-NULL value is outside the set.
+    counts distinct non-NULL values outside the set.
     """
 
     def tests(df: DataFrame, model: str, not_null: Sequence[str], accepted: dict[str, Sequence[str]]):
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        specs = []
-        for col in not_null:
-            specs.append((col, "not_null", F.col(col).isNull()))
-        for col, values in accepted.items():
-            specs.append((col, "accepted_values", _outside(F.col(col), values)))
-        aggs += [F.count_if(bad).cast("long").alias(f"_c{i}") for i, (_, _, bad) in enumerate(specs)]
-        rows = df.agg(*aggs).select(
+        # One row per combination of accepted columns first, so that distinct values are counted over few rows.
+        specs = [(col, "not_null") for col in not_null] + [(col, "accepted_values") for col in accepted]
+        nulls = [F.count_if(F.col(col).isNull()).alias(f"_n{i}") for i, col in enumerate(not_null)]
+        groups = df.groupBy(*accepted).agg(F.count(F.lit(1)).alias("_n"), *nulls)
+        outside = [F.when(_outside(F.col(col), values), F.col(col)) for col, values in accepted.items()]
+        counts = [F.coalesce(F.sum(f"_n{i}"), F.lit(0)) for i in range(len(not_null))] + [F.count_distinct(v) for v in outside]
+        aggs = [F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows")] + [c.alias(f"_c{i}") for i, c in enumerate(counts)]
+        rows = groups.agg(*aggs).select(
             F.inline(
                 F.array(
                     *[
@@ -307,7 +307,7 @@ def validate_staging(
                             F.col("_rows").alias("element_count"),
                             F.col(f"_c{i}").alias("unexpected_count"),
                         )
-                        for i, (col, kind, _) in enumerate(specs)
+                        for i, (col, kind) in enumerate(specs)
                     ]
                 )
             )

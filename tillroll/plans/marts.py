@@ -72,12 +72,10 @@ SELECT 'stg_transactions', 'amount', 'not_null', n = 0, total, n
 FROM (SELECT COUNT(*) FILTER (WHERE amount IS NULL) AS n, COUNT(*) AS total FROM st)
 UNION ALL
 SELECT 'stg_transactions', 'country', 'accepted_values', n = 0, total, n
-FROM (SELECT COUNT(*) FILTER (WHERE country IS NOT NULL
-        AND country NOT IN ('USA', 'UK', 'Germany', 'Canada', 'France')) AS n, COUNT(*) AS total FROM st)
+FROM (SELECT COUNT(DISTINCT country) FILTER (WHERE country NOT IN ('USA', 'UK', 'Germany', 'Canada', 'France')) AS n, COUNT(*) AS total FROM st)
 UNION ALL
 SELECT 'stg_transactions', 'category', 'accepted_values', n = 0, total, n
-FROM (SELECT COUNT(*) FILTER (WHERE category IS NOT NULL
-        AND category NOT IN ('Books', 'Clothing', 'Electronics', 'Home & Garden', 'Sports')) AS n,
+FROM (SELECT COUNT(DISTINCT category) FILTER (WHERE category NOT IN ('Books', 'Clothing', 'Electronics', 'Home & Garden', 'Sports')) AS n,
              COUNT(*) AS total FROM st)
 UNION ALL
 SELECT 'stg_customers', 'customer_id', 'unique', n = 0, (SELECT COUNT(*) FROM customers), n

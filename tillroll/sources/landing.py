@@ -25,7 +25,7 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 def _text(line: str = "line") -> Column:
     """The line with one trailing carriage return removed."""
-    return F.regexp_replace(F.col(line), "\r$", "")
+    return F.regexp_replace(F.col(line), "\r\\z", "")
 
 
 def _field_count(text: Column) -> Column:
