@@ -33,8 +33,6 @@ CENTROIDS = 512
 SAMPLE_BYTES = 16 << 20
 # Entries that the first walk of a query meets at least.
 FIRST_WALK = 2048
-# Standard deviations by which a vector may lie nearer than the distance of its cell makes likely.
-DEVIATIONS = 3.0
 # Vectors on either side of one comparison are about as many bytes.
 BLOCK_BYTES = 8 << 20
 
@@ -61,6 +59,9 @@ class MultiIndex:
 
     def __init__(self, sample: np.ndarray, entries: int):
         self.half = sample.shape[1] // 2
+        # An entry may lie nearer than its cell makes likely.  The nearest of n vectors in random directions do so by
+        # sqrt(2 ln n) standard deviations; sqrt(length) of them is the most that is possible.
+        self.spread = min(math.sqrt(2 * math.log(entries + 1) / sample.shape[1]), 1.0)
         size = min(max(int(math.sqrt(entries / CELL)), 1), CENTROIDS, len(sample))
         self.books = [codebook(x, size) for x in (sample[:, : self.half], sample[:, self.half :])]
         self.width = size
@@ -100,7 +101,6 @@ class MultiIndex:
     def cells(self, query: np.ndarray, limit: float | None) -> list[int]:
         """Cells of the first walk; with ``limit``, all others that can hold a vector at less than that squared distance."""
         found, met = [], 0
-        spread = DEVIATIONS / math.sqrt(len(query))
         farthest = self.far.max()
         for distance, cell in self.walk(query):
             if met < FIRST_WALK:
@@ -111,7 +111,7 @@ class MultiIndex:
             if limit is None:
                 break
             # Least value of distance + r^2 - 2 * slope * r over the distances r that entries have from their centroids.
-            slope = spread * math.sqrt(distance)
+            slope = self.spread * math.sqrt(distance)
             if slope >= farthest and distance + farthest * (farthest - 2 * slope) >= limit:
                 break
             r = min(max(slope, self.near[cell]), self.far[cell])
