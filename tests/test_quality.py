@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import quality
 from tillroll.plans import nightly
+from tillroll.sources.published import PublishedTables
 
 
 def _clean(spark, base):
@@ -128,9 +129,9 @@ def test_build_marts_publishes_only_when_tests_pass(spark, scratch):
     good = marts.build_marts_job(spark, {"raw_transactions": sales_df(spark), "raw_customers": customers_df(spark)},
                                  f"{scratch}/marts")
     assert good.failed == [] and set(good.published) == {"fct_daily_revenue", "dim_customers", "agg_daily_revenue"}
-    recon = spark.read.parquet(f"{scratch}/marts/mart_reconciliation").first()
+    recon = PublishedTables(spark, f"{scratch}/marts").read("mart_reconciliation").first()
     assert recon["matches"] and recon["mart_revenue"] == 2740.0
-    before = spark.read.parquet(f"{scratch}/marts/agg_daily_revenue").count()
+    before = PublishedTables(spark, f"{scratch}/marts").read("agg_daily_revenue").count()
     bad_sales = sales_df(spark).unionByName(sales_df(spark))  # repeated ids break the unique test
     try:
         marts.build_marts_job(spark, {"raw_transactions": bad_sales, "raw_customers": customers_df(spark)},
@@ -139,7 +140,7 @@ def test_build_marts_publishes_only_when_tests_pass(spark, scratch):
         assert "stg_transactions.transaction_id:unique" in str(e)
     else:
         raise AssertionError("build did not fail")
-    assert spark.read.parquet(f"{scratch}/marts/agg_daily_revenue").count() == before
+    assert PublishedTables(spark, f"{scratch}/marts").read("agg_daily_revenue").count() == before
 
 
 def test_accepted_values_count_each_value_once(spark):

@@ -19,6 +19,7 @@ from ..operators import aggregates as agg
 from ..operators import quality, staging
 from ..session import fresh_dir
 from ..sources import catalog, tables
+from ..sources.published import PublishedTables
 from ._sql import EXACT_AMOUNT_SUM
 
 
@@ -199,11 +200,12 @@ def build_marts_job(
     """Raw tables to staging views, tests, and (only if all pass) published marts.
 
     ``sources`` maps ``raw_transactions`` and ``raw_customers`` to DataFrames.
-    Marts are written under ``out``, each replacing its earlier table, and
-    the mart's revenue is reconciled with completed raw revenue (written as
-    ``mart_reconciliation``).  When a test fails nothing is published and ``GateFailed`` names every failed
-    test (unless ``raise_on_failure`` is false, in which case the outcome
-    carries the failures).
+    Marts are tables of the published set in ``out``, together with
+    ``mart_reconciliation``, which compares the mart's revenue with completed
+    raw revenue.  All of them change at once, so readers never meet an old and a
+    new one side by side.  When a test fails no mart is published and
+    ``GateFailed`` names every failed test (unless ``raise_on_failure`` is false,
+    in which case the outcome carries the failures).
     """
     catalog.register_sources(spark, sources)
     stg_tx = catalog.materialize(staging.stg_transactions(spark.table("raw_transactions")), "stg_transactions")
@@ -215,13 +217,15 @@ def build_marts_job(
         if raise_on_failure:
             raise quality.GateFailed(failed)
         return MartBuild(report, failed, {}, None)
-    fct = catalog.materialize(agg.fct_daily_revenue(stg_tx), "fct_daily_revenue", "table", out)
-    dim = catalog.materialize(agg.dim_customers(stg_c, stg_tx), "dim_customers", "table", out)
-    mart = catalog.materialize(agg.agg_daily_revenue(fct), "agg_daily_revenue", "table", out)
-    recon = catalog.materialize(
-        reconcile_mart_frames(mart, spark.table("raw_transactions")), "mart_reconciliation", "table", out
-    )
-    return MartBuild(report, [], {"fct_daily_revenue": fct, "dim_customers": dim, "agg_daily_revenue": mart}, recon)
+    change = PublishedTables(spark, out).change()
+    change.replace("fct_daily_revenue", agg.fct_daily_revenue(stg_tx))
+    change.replace("dim_customers", agg.dim_customers(stg_c, stg_tx))
+    change.replace("agg_daily_revenue", agg.agg_daily_revenue(change.read("fct_daily_revenue")))
+    recon = reconcile_mart_frames(change.read("agg_daily_revenue"), spark.table("raw_transactions"))
+    change.replace("mart_reconciliation", recon)
+    marts = change.publish()
+    names = ("fct_daily_revenue", "dim_customers", "agg_daily_revenue")
+    return MartBuild(report, [], {name: marts.read(name) for name in names}, marts.read("mart_reconciliation"))
 
 
 def build_marts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Publishing results under logical names: views and replaced tables.
 
-Tables are path-based Parquet folders registered as temporary views, so a
-job never depends on a metastore; ``materialize`` replaces a table by
-overwriting its folder.
+Tables belong to a published set (``sources.published``) and are registered as
+temporary views, so a job never depends on a metastore, and readers of a table
+that is being replaced see it whole, as it was or as it is.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.files import read_csv_inferred
+from .published import publish_tables
 
 
 def register_sources(spark: SparkSession, sources: Mapping[str, DataFrame]) -> None:
@@ -21,16 +22,14 @@ def register_sources(spark: SparkSession, sources: Mapping[str, DataFrame]) -> N
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", root: str | None = None) -> DataFrame:
-    """Publish ``df`` as a view, or as a table replacing ``<root>/<name>``; returns the published frame."""
+    """Publish ``df`` as a view, or as table ``name`` of the set in ``root``; returns the published frame."""
     spark = df.sparkSession
     if kind == "view":
         df.createOrReplaceTempView(name)
         return df
     if kind != "table" or root is None:
         raise ValueError("kind must be 'view', or 'table' with a root folder")
-    path = f"{root.rstrip('/')}/{name}"
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
-    published = spark.read.parquet(path)
+    published = publish_tables(spark, root, {name: df}).read(name)
     published.createOrReplaceTempView(name)
     return published
 
