@@ -34,7 +34,7 @@ REPORTS = {
                     "fraud_review_customers", "payments_to_sales_table", "publish_then_consume_payments"]),
         (retrieval, ["read_documents", "chunk_documents", "chunk_counts_by_source", "embed_chunks",
                      "build_chunk_index", "retrieve_nearest_chunks", "retrieve_approximate", "assemble_context",
-                     "build_prompts", "retrieval_citations", "policy_question_prompts"]),
+                     "build_prompts", "retrieval_citations", "policy_question_prompts", "retrieval_accuracy"]),
     ]
     for name in names
 }
