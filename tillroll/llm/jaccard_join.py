@@ -16,7 +16,6 @@ on their full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +37,9 @@ CELLS, CELL_ROWS = 1 << 18, 64
 BUCKET_SIGNATURES = 2_000_000
 # Signature groups up to this many classes are compared pair by pair, larger ones start from their first class.
 SMALL_GROUP = 12
-# Members of a large group compared in one task are at most about twice as many as this.
+# Members of a large group compared in one task, and their shingles, are at most about twice as many as this.
 BLOCK_MEMBERS = 5000
+BLOCK_SHINGLES = 2_000_000
 # Parities have at most this many cells; those of longer texts rule out fewer pairs before verification.
 PARITY_CELLS = 1 << 15
 
@@ -242,7 +242,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     pairs = shared.where("not grouped").select("a", "b").distinct().join(left, "a").join(right, "b").select("x", "y")
     pairs = work.save(pairs.mapInArrow(_plausible, "a long, b long"), "pairs")
     members = shared.where("grouped").select(F.col("a").alias("group"), "b").join(right, "b")
-    members = work.save(members.select("group", F.col("y.doc_id").alias("id")), "members")
+    members = work.save(members.select("group", F.col("y.doc_id").alias("id"), "y.n_shingles"), "members")
     ids = pairs.select("a").union(pairs.select("b")).union(members.select("id")).distinct().toDF("id")
     sets = work.save(_shingle_sets(docs, work.save(ids, "ids")), "sets")
 
@@ -252,32 +252,31 @@ def link_documents(docs: DataFrame) -> DataFrame:
     component = connected_components(work, links, "first_components")
     figures = classes.select(F.col("first.doc_id").alias("id"), "first")
 
-    def across(every: bool) -> DataFrame:
-        """Likely pairs of large groups over the borders of the present components."""
+    def meetings() -> DataFrame:
+        """Members of groups that span several components, once for each two blocks of the group that meet."""
         placed = members.join(component, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-        low, high, n = F.min("component_id"), F.max("component_id"), F.count(F.lit(1))
-        mixed = placed.groupBy("group").agg(low.alias("low"), high.alias("high"), n.alias("n")).where("low <> high")
-        mixed = mixed.select("group", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks"))
+        low, high = F.min("component_id").alias("low"), F.max("component_id").alias("high")
+        blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
+        mixed = placed.groupBy("group").agg(low, high, blocks).where("low <> high").select("group", "blocks")
         placed = placed.join(mixed, "group").join(figures, "id").withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
         # Each two blocks of a group meet in one task, so that no task holds a whole large group.
         others = "filter(sequence(0L, blocks - 1), x -> x <> block or blocks = 1)"
-        meetings = F.expr(f"transform({others}, x -> struct(least(x, block) one, greatest(x, block) two))")
-        placed = placed.withColumn("meeting", F.explode(meetings))
-        placed = placed.select("group", "meeting", "id", "component_id", "first.n_shingles", "first.parity")
-        return placed.groupBy("group", "meeting").applyInArrow(lambda t: _across(t, every), "a long, b long").distinct()
-
-    # Large groups grow together by each member's likeliest partner outside its component, until none is a link.
-    for step in count():
-        found = work.save(_verified(work.save(across(False), f"likely{step}"), sets), f"likely_links{step}")
-        if found.isEmpty():
-            break
-        component = connected_components(work, component.toDF("a", "b").union(found), f"grown{step}_")
+        meeting = F.expr(f"transform({others}, x -> struct(least(x, block) one, greatest(x, block) two))")
+        placed = placed.withColumn("meeting", F.explode(meeting))
+        return placed.select("group", "meeting", "id", "component_id", "first.n_shingles", "first.parity")
+
+    # Large groups grow together by each member's likeliest partner outside its component.
+    likely = meetings().groupBy("group", "meeting").applyInArrow(_likeliest, "a long, b long").distinct()
+    found = work.save(_verified(work.save(likely, "likely"), sets), "likely_links")
+    component = connected_components(work, component.toDF("a", "b").union(found), "grown")
     apart = pairs.join(component.toDF("a", "ca"), "a", "left").join(component.toDF("b", "cb"), "b", "left")
     apart = apart.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
-    rest = across(True).join(figures.toDF("a", "x"), "a").join(figures.toDF("b", "y"), "b").select("x", "y")
-    apart = apart.union(rest.mapInArrow(_plausible, "a long, b long")).distinct()
     apart = work.save(apart.join(tried, ["a", "b"], "left_anti"), "apart")
-    links = work.save(_verified(apart, sets), "more_links")
+    # What is left are members that may still link with others than their likeliest partner.
+    schema = "group long, meeting struct<one: long, two: long>, id long, component_id long, n_shingles long, parity binary"
+    open_ = work.save(meetings().groupBy("group", "meeting").applyInArrow(_undecided, schema), "undecided")
+    met = open_.join(sets, "id").groupBy("group", "meeting").applyInArrow(_links_within, "a long, b long")
+    links = work.save(_verified(apart, sets).union(met), "more_links")
     component = connected_components(work, component.toDF("a", "b").union(links))
     classes = classes.select("class", F.col("first.doc_id").alias("id"))
     figures = classes.join(component, "id", "left").select("class", F.coalesce("component_id", "id").alias("component_id"))
@@ -285,25 +284,67 @@ def link_documents(docs: DataFrame) -> DataFrame:
     return result.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _across(table: pa.Table, every: bool) -> pa.Table:
-    """Pairs of a signature group in different components whose sizes and parities allow a link.
+class _Members:
+    """Members of a signature group in ascending order of size, and which of them may link across components."""
+
+    def __init__(self, table: pa.Table):
+        self.table = table.take(pa.array(np.argsort(table.column("n_shingles").to_numpy(), kind="stable")))
+        self.ids, self.component, self.size = (self.table.column(c).to_numpy() for c in ("id", "component_id", "n_shingles"))
+        parities = [np.frombuffer(p, np.uint64) for p in self.table.column("parity").to_pylist()]
+        words = min(len(p) for p in parities)
+        self.parity = np.stack([np.bitwise_xor.reduce(p.reshape(-1, words), 0) for p in parities])
+
+    def partners(self, number: int, component: np.ndarray, smaller: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Members that sizes and parities allow to link with member ``number``, and in how many cells they differ."""
+        low = np.searchsorted(self.size, -(-self.size[number] * PERCENT // 100)) if smaller else number + 1
+        near = slice(low, np.searchsorted(self.size, self.size[number] * 100 // PERCENT, "right"))
+        apart = np.flatnonzero(component[near] != component[number]) + near.start
+        differ = np.bitwise_count(self.parity[apart] ^ self.parity[number]).sum(1, dtype=np.int64)
+        possible = differ <= (self.size[apart] + self.size[number]) * (100 - PERCENT) // (100 + PERCENT)
+        return apart[possible], differ[possible]
+
+
+def _likeliest(table: pa.Table) -> pa.Table:
+    """For each member, the one of another component whose parity differs least."""
+    group, found = _Members(table), [np.zeros((2, 0), np.int64)]
+    for number in range(len(group.ids)):
+        at, differ = group.partners(number, group.component, True)
+        if len(at):
+            found.append(np.array([[group.ids[number]], [group.ids[at[differ.argmin()]]]]))
+    pairs = np.concatenate(found, 1)
+    return pa.table({"a": pairs.min(0), "b": pairs.max(0)})
 
-    All of them with ``every``, else for each member the one whose parity differs least.
-    """
-    order = np.argsort(table.column("n_shingles").to_numpy(), kind="stable")
-    ids, component, size = (table.column(c).to_numpy()[order] for c in ("id", "component_id", "n_shingles"))
-    parities = [np.frombuffer(p, np.uint64) for p in table.column("parity").to_pylist()]
-    words = min(len(p) for p in parities)
-    parity = np.stack([np.bitwise_xor.reduce(p.reshape(-1, words), 0) for p in parities])[order]
-    found = [np.zeros((2, 0), np.int64)]
-    for number in range(len(ids)):
-        low = number + 1 if every else np.searchsorted(size, -(-size[number] * PERCENT // 100))
-        near = slice(low, np.searchsorted(size, size[number] * 100 // PERCENT, "right"))
-        differ = np.bitwise_count(parity[near] ^ parity[number]).sum(1, dtype=np.int64)
-        possible = differ <= (size[near] + size[number]) * (100 - PERCENT) // (100 + PERCENT)
-        at = np.flatnonzero(possible & (component[near] != component[number]))
-        if not every:
-            at = at[np.argsort(differ[at], kind="stable")[:1]]
-        found.append(np.stack([np.full(len(at), ids[number]), ids[near][at]]))
+
+def _undecided(table: pa.Table) -> pa.Table:
+    """The members that may link with a member of another component."""
+    group = _Members(table)
+    keep = np.zeros(len(group.ids), bool)
+    for number in range(len(group.ids)):
+        at, _ = group.partners(number, group.component, False)
+        keep[at] = True
+        keep[number] |= len(at) > 0
+    return group.table.filter(pa.array(keep))
+
+
+def _links_within(table: pa.Table) -> pa.Table:
+    """A forest of the links between members of different components, compared by their whole sets."""
+    group, found = _Members(table), [np.zeros((2, 0), np.int64)]
+    component = group.component.copy()
+    sets = [np.frombuffer(s, np.uint64) for s in group.table.column("shingles").to_pylist()]
+    for number, own in enumerate(sets):
+        at, _ = group.partners(number, component, False)
+        for start in range(0, len(at), 256):
+            some = at[start : start + 256]
+            some = some[component[some] != component[number]]
+            if not len(some):
+                continue
+            shingles = np.concatenate([sets[i] for i in some])
+            place = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
+            both = np.add.reduceat((own[place] == shingles).astype(np.int64), np.cumsum(group.size[some]) - group.size[some])
+            linked = some[100 * both >= PERCENT * (len(own) + group.size[some] - both)]
+            # One link for each component that joins this one.
+            linked = linked[np.unique(component[linked], return_index=True)[1]]
+            found.append(np.stack([np.full(len(linked), group.ids[number]), group.ids[linked]]))
+            component[np.isin(component, component[linked])] = component[number]
     pairs = np.concatenate(found, 1)
     return pa.table({"a": pairs.min(0), "b": pairs.max(0)})
