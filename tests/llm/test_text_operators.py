@@ -90,12 +90,10 @@ def test_repeat_removal_equals_a_scan_of_all_strings(docs, nothing):
     assert repeat_removal.without_repeats(docs).columns == docs.columns
 
 
-@pytest.mark.parametrize("small_group, block", [(2, 2), (2, 5000), (12, 5000)])
-def test_jaccard_components_equal_all_pairs(spark, docs, nothing, small_group, block, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "SMALL_GROUP", small_group)
-    monkeypatch.setattr(jaccard_join, "BLOCK_MEMBERS", block)
+def plain_components(texts):
+    """Shingle sets of all texts, and the component of each by comparing all pairs."""
     sets = []
-    for text in made_up_texts():
+    for text in texts:
         words = (text or "").lower().split()
         sets.append({tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))})
     component = list(range(len(sets)))
@@ -104,12 +102,42 @@ def test_jaccard_components_equal_all_pairs(spark, docs, nothing, small_group, b
             if a and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
                 old, new = component[i], component[j]
                 component = [min(old, new) if c in (old, new) else c for c in component]
+    return sets, component
+
+
+@pytest.mark.parametrize("small_group, block", [(2, 2), (2, 5000), (12, 5000)])
+def test_jaccard_components_equal_all_pairs(spark, docs, nothing, small_group, block, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SMALL_GROUP", small_group)
+    monkeypatch.setattr(jaccard_join, "BLOCK_MEMBERS", block)
+    sets, component = plain_components(made_up_texts())
     got = {r.doc_id: r for r in jaccard_join.link_documents(docs).collect()}
     assert [got[i].component_id for i in range(len(sets))] == component
     assert [got[i].n_shingles for i in range(len(sets))] == [len(s) for s in sets]
     assert jaccard_join.link_documents(nothing).count() == 0
 
 
+@pytest.mark.parametrize("grow", [True, False])
+def test_large_groups_are_decided_within_their_blocks(spark, grow, monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(jaccard_join, "SMALL_GROUP", 2)
+    monkeypatch.setattr(jaccard_join, "BLOCK_MEMBERS", 15)
+    if not grow:
+        none = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        monkeypatch.setattr(jaccard_join, "_likeliest", lambda table: none)
+    random.seed(9)
+    base, texts = [random.choice(WORDS) + str(i) for i in range(120)], []
+    for _ in range(90):
+        # Copies with up to six changed words each: some link with each other, some only through others.
+        words = list(base)
+        for at in random.sample(range(120), random.randrange(7)):
+            words[at] = "changed" + str(random.randrange(3))
+        texts.append(" ".join(words))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.link_documents(frame).collect()}
+    assert [got[i] for i in range(len(texts))] == plain_components(texts)[1]
+
+
 def encoded(name):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for t in made_up_texts()]

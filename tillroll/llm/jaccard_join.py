@@ -263,19 +263,19 @@ def link_documents(docs: DataFrame) -> DataFrame:
         others = "filter(sequence(0L, blocks - 1), x -> x <> block or blocks = 1)"
         meeting = F.expr(f"transform({others}, x -> struct(least(x, block) one, greatest(x, block) two))")
         placed = placed.withColumn("meeting", F.explode(meeting))
-        return placed.select("group", "meeting", "id", "component_id", "first.n_shingles", "first.parity")
+        return placed.select("group", "meeting.one", "meeting.two", "id", "component_id", "first.n_shingles", "first.parity")
 
     # Large groups grow together by each member's likeliest partner outside its component.
-    likely = meetings().groupBy("group", "meeting").applyInArrow(_likeliest, "a long, b long").distinct()
+    likely = meetings().groupBy("group", "one", "two").applyInArrow(_likeliest, "a long, b long").distinct()
     found = work.save(_verified(work.save(likely, "likely"), sets), "likely_links")
     component = connected_components(work, component.toDF("a", "b").union(found), "grown")
     apart = pairs.join(component.toDF("a", "ca"), "a", "left").join(component.toDF("b", "cb"), "b", "left")
     apart = apart.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
     apart = work.save(apart.join(tried, ["a", "b"], "left_anti"), "apart")
     # What is left are members that may still link with others than their likeliest partner.
-    schema = "group long, meeting struct<one: long, two: long>, id long, component_id long, n_shingles long, parity binary"
-    open_ = work.save(meetings().groupBy("group", "meeting").applyInArrow(_undecided, schema), "undecided")
-    met = open_.join(sets, "id").groupBy("group", "meeting").applyInArrow(_links_within, "a long, b long")
+    schema = "group long, one long, two long, id long, component_id long, n_shingles long, parity binary"
+    open_ = work.save(meetings().groupBy("group", "one", "two").applyInArrow(_undecided, schema), "undecided")
+    met = open_.join(sets, "id").groupBy("group", "one", "two").applyInArrow(_links_within, "a long, b long")
     links = work.save(_verified(apart, sets).union(met), "more_links")
     component = connected_components(work, component.toDF("a", "b").union(links))
     classes = classes.select("class", F.col("first.doc_id").alias("id"))
