@@ -7,6 +7,7 @@ from tillroll.operators import alerts
 from tillroll.sources import messages
 from tillroll.sources.tables import PAYMENT_MESSAGES_SCHEMA
 from tillroll.streaming import alerts as stream
+from tillroll.streaming import spend
 
 ARRIVAL = ["broker_time", "partition", "offset"]
 T0 = dt.datetime(2025, 1, 15, 10, 0, 0)
@@ -33,7 +34,9 @@ def _run(spark, scratch, rows, query, slices=2):
 def test_spend_stream_equals_batch_across_restart(spark, scratch):
     rows = [msg(i, "C1" if i % 3 else "C2", 300.0 + i, i * 10) for i in range(40)]
     rows.append(("C9", "not json", "payments", 0, 99, T0))  # undecodable, skipped
-    out = _run(spark, scratch, rows, stream.spend_alerts_stream, slices=3)
+    log = stream.in_slices(_log(spark, rows), ARRIVAL, 3)
+    stream.feed(log, 3, scratch, lambda feed: spend.run_spend_alerts(feed, f"{scratch}/spend"))
+    out = spend.read_alerts(spark, f"{scratch}/spend")
     ev = messages.decode_payment_messages(_log(spark, rows))
     batch = alerts.spend_alerts(ev, "customer_id", ARRIVAL, "amount", ["partition", "offset", "broker_time"])
     got = sorted((r["customer_id"], r["offset"], r["total"]) for r in out.collect())
@@ -41,6 +44,21 @@ def test_spend_stream_equals_batch_across_restart(spark, scratch):
     assert got == want and len(got) > 5
 
 
+def test_batches_carry_totals_and_can_be_repeated(spark, scratch, monkeypatch):
+    monkeypatch.setattr(spend, "FULL_TOTALS_EVERY", 2)
+    # One customer owns most payments; their rows are spread over several tasks.
+    rows = [msg(i, "C1" if i % 5 else f"C{i % 4 + 2}", 90.0 + i % 7 - 40 * (i % 11 == 0), i) for i in range(400)]
+    decoded = messages.decode_payment_messages(_log(spark, rows))
+    want = alerts.spend_alerts(decoded, "customer_id", ARRIVAL, "amount", ["offset"], partitions=1)
+    for number in range(5):
+        part = decoded.where(F.col("offset").between(80 * number, 80 * number + 79))
+        spend.alert_batch(part, number, scratch)
+        if number in (1, 4):
+            spend.alert_batch(part, number, scratch)
+    got = spend.read_alerts(spark, scratch).select("customer_id", "offset", "total")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("customer_id", "offset", "total").collect()))
+
+
 def test_tumbling_stream_closed_windows_match_batch_and_late_event_dropped(spark, scratch):
     rows = [msg(i, "C1", 200.0, i * 30) for i in range(30)]
     # these arrive long after later events, for a window that is already closed
@@ -93,9 +111,8 @@ def test_alert_stream_accepts_published_messages(spark, scratch):
     encoded = messages.encode_payment_events(sales, keep=["timestamp"])
     messages.publish_messages(encoded, f"{scratch}/topic", order=["timestamp"])
     feed = stream.read_topic_stream(spark, f"{scratch}/topic")
-    stream.run_to_sink(stream.spend_alerts_stream(feed), f"{scratch}/sink", f"{scratch}/ckpt")
+    got = spend.run_spend_alerts(feed, f"{scratch}/spend").select("customer_id", "total")
     want = alerts.spend_alerts(sales, "customer_id", ["timestamp", "transaction_id"])
-    got = spark.read.parquet(f"{scratch}/sink").select("customer_id", "total")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("customer_id", "total").collect()))
 
 

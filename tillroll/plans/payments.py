@@ -16,7 +16,7 @@ from ..operators import alerts, ordering, staging
 from ..session import checkpointed, fresh_dir
 from ..sources import messages, tables
 from ..streaming import alerts as stream_alerts
-from ..streaming import ingest
+from ..streaming import ingest, spend
 
 ARRIVAL = ["broker_time", "partition", "offset"]
 
@@ -227,21 +227,22 @@ FROM decoded
 def _replay(spark: SparkSession, base_dir: str, query, *window: str, slices: int = 4) -> DataFrame:
     """Feed the stored log to ``query`` in arrival order, with a restart after each slice.
 
-    For alerts over a ``window`` (size, and slide if any) the number of events
-    that came too late is written per slice beside the sink as ``late_events``.
+    The number of events that came too late for their ``window`` (size, and slide
+    if any) is written per slice beside the sink as ``late_events``.
     """
     folder = fresh_dir(spark, "payment_stream")
     log = stream_alerts.in_slices(_messages(spark, base_dir), ARRIVAL, slices)
-    if window:
-        events = messages.decode_payment_messages(log, keep=["slice"])
-        stream_alerts.late_events(events, "slice", *window).write.parquet(f"{folder}/late_events")
+    events = messages.decode_payment_messages(log, keep=["slice"])
+    stream_alerts.late_events(events, "slice", *window).write.parquet(f"{folder}/late_events")
     return stream_alerts.replay(log, slices, query, folder)
 
 
-def spend_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def spend_alerts_stream(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
     """Streaming resetting-spend alerts over the message log, stopped and restarted on the way."""
-    out = _replay(spark, base_dir, stream_alerts.spend_alerts_stream)
-    return out.select("customer_id", "total", "partition", "offset", "broker_time")
+    folder = fresh_dir(spark, "payment_stream")
+    log = stream_alerts.in_slices(_messages(spark, base_dir), ARRIVAL, slices)
+    stream_alerts.feed(log, slices, folder, lambda feed: spend.run_spend_alerts(feed, f"{folder}/spend"))
+    return spend.read_alerts(spark, f"{folder}/spend")
 
 
 def tumbling_spend_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:

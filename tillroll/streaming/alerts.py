@@ -1,4 +1,4 @@
-"""Structured Streaming forms of the payment alerts.
+"""Structured Streaming forms of the window alerts, and the replay of a stored log as a stream.
 
 Sources are streaming DataFrames of raw messages (key, value, topic,
 partition, offset, broker_time) -- from a message broker or a folder of
@@ -9,23 +9,17 @@ repeated output.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions.money import cents, cents_to_money
-from ..operators.alerts import SPEND_THRESHOLD, WINDOW_THRESHOLD, window_alerts_from_totals, window_totals
+from ..operators.alerts import WINDOW_THRESHOLD, window_alerts_from_totals, window_totals
 from ..operators.ordering import with_position
 from ..sources.messages import BROKER_SCHEMA, decode_payment_messages, from_broker
-from ..session import ship_package
+from ..sources.paths import move
 from ..sources.tables import PAYMENT_MESSAGES_SCHEMA
 
-ARRIVAL_ORDER = ["broker_time", "partition", "offset"]
-
 
 def read_message_stream(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Stream a folder of stored messages (or, with ``fmt="kafka"``, a broker topic given in ``options``)."""
@@ -40,56 +34,6 @@ def read_topic_stream(spark: SparkSession, path: str, **options) -> DataFrame:
     return from_broker(spark.readStream.schema(BROKER_SCHEMA).options(**options).parquet(path))
 
 
-def spend_alerts_stream(messages: DataFrame, threshold: float = SPEND_THRESHOLD) -> DataFrame:
-    """Per-customer resetting spend total over a message stream.
-
-    State is one long (the customer's running total in cents) per customer
-    and never expires.  Within a micro-batch a customer's messages are
-    sorted by arrival (broker time, partition, offset) before the rule runs.
-    """
-    ship_package(messages.sparkSession)
-    threshold_cents = int(round(threshold * 100))
-    events = decode_payment_messages(messages).where("customer_id is not null")
-    slim = events.select("customer_id", cents("amount").alias("_cents"), *ARRIVAL_ORDER).where("_cents is not null")
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total = int(state.get[0]) if state.exists else 0
-        frames = list(batches)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        amounts = pdf["_cents"].to_numpy(dtype="int64")
-        if len(amounts) > 1:
-            # arrival order: broker time, then partition, then offset
-            order = np.lexsort(
-                (pdf["offset"].to_numpy(), pdf["partition"].to_numpy(), pdf["broker_time"].to_numpy())
-            )
-            amounts = amounts[order]
-        else:
-            order = np.arange(len(amounts))
-        hits_idx, hits_total = [], []
-        for i, a in enumerate(amounts.tolist()):
-            total += a
-            if total > threshold_cents:
-                hits_idx.append(i)
-                hits_total.append(total)
-                total = 0
-        state.update((total,))
-        if hits_idx:
-            hit = pdf.iloc[order[hits_idx]][["customer_id", "partition", "offset", "broker_time"]].copy()
-            hit["_total_cents"] = hits_total
-            yield hit
-
-    alerts = slim.groupBy("customer_id").applyInPandasWithState(
-        step,
-        "customer_id string, partition int, offset long, broker_time timestamp_ntz, _total_cents long",
-        "total long",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return alerts.select(
-        "customer_id", cents_to_money("_total_cents").alias("total"), "partition", "offset", "broker_time"
-    )
-
-
 def with_payment_watermark(events: DataFrame, delay: str = "5 seconds") -> DataFrame:
     """Event-time watermark trailing the latest decoded event time by ``delay``."""
     return events.withWatermark("event_time", delay)
@@ -108,9 +52,19 @@ def window_spend_alerts_stream(
     minus ``delay``) passes its end; events for windows already closed are
     dropped.  The status test sits inside the aggregates so that every
     decoded event advances the watermark.
+
+    Sliding windows are put together from totals per ``slide``, so the state
+    holds one total for each of these and each window, not one per payment and
+    window; an event is late once the ``slide`` that it falls into has closed.
     """
     events = with_payment_watermark(decode_payment_messages(messages), delay)
-    return window_alerts_from_totals(window_totals(events, size, slide), threshold)
+    totals = window_totals(events, slide or size)
+    if slide:
+        windows = F.window(F.window_time("window"), size, slide).alias("window")
+        totals = totals.groupBy(windows, "customer_id").agg(
+            F.sum("_cents").alias("_cents"), F.sum("transaction_count").alias("transaction_count")
+        )
+    return window_alerts_from_totals(totals, threshold)
 
 
 def run_to_sink(
@@ -132,18 +86,24 @@ def in_slices(log: DataFrame, order: list[str | Column], slices: int) -> DataFra
     return numbered.withColumn("slice", F.floor((F.col("_pos") - 1) / size).cast("int")).drop("_pos")
 
 
-def replay(sliced: DataFrame, slices: int, query: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
-    """Run a streaming query over a log from ``in_slices`` and return what it wrote to its sink.
+def feed(sliced: DataFrame, slices: int, folder: str, run: Callable[[DataFrame], object]) -> None:
+    """Publish a log from ``in_slices`` to a message folder, and ``run`` on its stream after each slice.
 
-    Each slice is appended to the message folder by many tasks and read as one
-    micro-batch; the query stops after it and restarts from its checkpoint.
+    The log is written once, by many tasks; a slice is published by moving its
+    files.  A streaming query in ``run`` meets each slice as new input and
+    restarts from its checkpoint.
     """
     spark = sliced.sparkSession
+    sliced.write.partitionBy("slice").parquet(f"{folder}/log")
     for i in range(slices):
-        sliced.where(F.col("slice") == i).drop("slice").write.mode("append").parquet(f"{folder}/messages")
-        messages = read_message_stream(spark, f"{folder}/messages")
-        run_to_sink(query(messages), f"{folder}/sink", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/sink")
+        if move(spark, f"{folder}/log/slice={i}", f"{folder}/messages/part{i}"):
+            run(read_message_stream(spark, f"{folder}/messages", recursiveFileLookup="true"))
+
+
+def replay(sliced: DataFrame, slices: int, query: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Run a streaming query over a log from ``in_slices``, slice by slice, and return what it wrote to its sink."""
+    feed(sliced, slices, folder, lambda messages: run_to_sink(query(messages), f"{folder}/sink", f"{folder}/checkpoint"))
+    return sliced.sparkSession.read.parquet(f"{folder}/sink")
 
 
 def late_events(events: DataFrame, batch: str, size: str, slide: str | None = None, delay: str = "5 seconds") -> DataFrame:
