@@ -6,7 +6,7 @@ import pytest
 
 from edge_rows import customers_df, sales_df
 from tillroll.operators.quality import GateFailed
-from tillroll.plans import refresh
+from tillroll.plans import loads, refresh
 from tillroll.sources.published import PublishedTables, VersionConflict, publish_tables
 
 HEADER = "transaction_id,customer_id,product_id,category,amount,quantity,timestamp,status,country,payment_method"
@@ -90,3 +90,24 @@ def test_newest_export_line_replaces_the_stored_customer(spark, store):
     assert new.read(refresh.REJECTED_CUSTOMERS).count() == 1
     again = refresh.add_exports(new, "night2", sales_lines(spark, []), customers)
     assert {r.customer_id: r for r in again.read(refresh.DIMENSION).collect()} == after
+
+
+def test_loads_checked_one_by_one_equal_all_at_once(spark, scratch):
+    days = {f"tx_export_2026-01-0{d}_n00.csv": rows for d, rows in enumerate([
+        [sale(1), sale(2, customer="")],
+        [sale(2, amount="-1.00"), sale(3), sale(3)],
+        ["cut,short"],
+        [sale(1), sale(3), sale(4, status="lost")],
+    ], 1)}
+    parts = [sales_lines(spark, rows, name) for name, rows in days.items()]
+    store = PublishedTables(spark, f"{scratch}/nightly")
+    for lines in parts:
+        store = loads.check_new_loads(store, lines)
+    with pytest.raises(ValueError, match="does not follow"):
+        loads.check_new_loads(store, parts[0])
+    whole = loads.check_new_loads(PublishedTables(spark, f"{scratch}/once"), parts[0].union(parts[1]).union(parts[2]).union(parts[3]))
+    key = lambda r: (r.file_name, r.check_name)
+    found = sorted(store.read(loads.REPORT).collect(), key=key)
+    assert found == sorted(whole.read(loads.REPORT).collect(), key=key) and len(found) == 3 * 8
+    repeats = [(r.unexpected_count, r.total_unexpected_count) for r in found if r.check_name == "unique_transaction_id"]
+    assert repeats == [(0, 0), (2, 4), (0, 7)]

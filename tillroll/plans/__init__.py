@@ -6,7 +6,7 @@ Each report is a function ``(spark, tables_folder) -> DataFrame``.
 
 from __future__ import annotations
 
-from . import customers, formats, history, landing, marts, nightly, payments, quality, refresh, retrieval, revenue
+from . import customers, formats, history, landing, loads, marts, nightly, payments, quality, refresh, retrieval, revenue
 
 REPORTS = {
     name: getattr(module, name)
@@ -17,6 +17,7 @@ REPORTS = {
                    "segment_revenue", "filter_month", "sort_transactions", "preview_rows"]),
         (marts, ["stg_transactions", "stg_customers", "validate_staging", "fct_daily_revenue", "dim_customers",
                  "agg_daily_revenue", "mart_summary", "reconcile_mart", "build_marts"]),
+        (loads, ["validate_export_loads"]),
         (refresh, ["refresh_mart_from_exports", "refresh_customers_from_exports"]),
         (nightly, ["profile_transactions", "clean_transactions", "daily_revenue_summary", "validate_daily_revenue",
                    "publish_if_valid", "nightly_revenue_job", "nightly_run_summary"]),
