@@ -40,8 +40,8 @@ SMALL_GROUP = 12
 # Members of a large group compared in one task, and their shingles, are at most about twice as many as this.
 BLOCK_MEMBERS = 5000
 BLOCK_SHINGLES = 2_000_000
-# Parities have at most this many cells; those of longer texts rule out fewer pairs before verification.
-PARITY_CELLS = 1 << 15
+# Cells of a parity for each shingle, and most cells; those of longer texts rule out fewer pairs before verification.
+FINE, PARITY_CELLS = 4, 1 << 15
 
 
 def size_bands(largest: int) -> np.ndarray:
@@ -104,8 +104,8 @@ def _class(shingles: np.ndarray) -> int:
 
 
 def _parity(shingles: np.ndarray) -> bytes:
-    """For each of up to about as many cells as there are shingles, whether an odd number of them falls into it."""
-    cells = min(64 << (len(shingles) // 64).bit_length(), PARITY_CELLS)
+    """For each of about ``FINE`` times as many cells as there are shingles, whether an odd number of them falls into it."""
+    cells = min(64 * FINE << (len(shingles) // 64).bit_length(), PARITY_CELLS)
     at = (mix64(shingles, 11) % np.uint64(cells)).astype(np.int64)
     return np.packbits(np.bincount(at, minlength=cells) & 1).tobytes()
 
@@ -293,15 +293,19 @@ class _Members:
         parities = [np.frombuffer(p, np.uint64) for p in self.table.column("parity").to_pylist()]
         words = min(len(p) for p in parities)
         self.parity = np.stack([np.bitwise_xor.reduce(p.reshape(-1, words), 0) for p in parities])
+        # Fewer cells rule out most pairs already.
+        self.coarse = np.bitwise_xor.reduce(self.parity.reshape(len(parities), FINE, -1), 1)
 
     def partners(self, number: int, component: np.ndarray, smaller: bool) -> tuple[np.ndarray, np.ndarray]:
         """Members that sizes and parities allow to link with member ``number``, and in how many cells they differ."""
         low = np.searchsorted(self.size, -(-self.size[number] * PERCENT // 100)) if smaller else number + 1
         near = slice(low, np.searchsorted(self.size, self.size[number] * 100 // PERCENT, "right"))
         apart = np.flatnonzero(component[near] != component[number]) + near.start
-        differ = np.bitwise_count(self.parity[apart] ^ self.parity[number]).sum(1, dtype=np.int64)
-        possible = differ <= (self.size[apart] + self.size[number]) * (100 - PERCENT) // (100 + PERCENT)
-        return apart[possible], differ[possible]
+        for parity in (self.coarse, self.parity):
+            differ = np.bitwise_count(parity[apart] ^ parity[number]).sum(1, dtype=np.int64)
+            possible = differ <= (self.size[apart] + self.size[number]) * (100 - PERCENT) // (100 + PERCENT)
+            apart, differ = apart[possible], differ[possible]
+        return apart, differ
 
 
 def _likeliest(table: pa.Table) -> pa.Table:
