@@ -75,15 +75,28 @@ def test_null_and_other_length_vectors_never_match(spark):
     assert got == {(0, 1), (1, 0)}
 
 
-def test_approximate_recall_on_clustered_vectors(spark):
+def test_indexed_search_equals_plain_search(spark):
     rng = np.random.default_rng(5)
     centers = rng.normal(size=(10, 16)) * 5
     x = (centers[rng.integers(0, 10, 400)] + rng.normal(size=(400, 16))).astype("float32")
     q = _vectors(spark, x.tolist(), "query_id")
     items = _vectors(spark, x.tolist(), "item_id")
-    approx = {(r[0], r[2]) for r in R.nearest_approximate(q, items, 3, exclude_self=True, block_rows=64).collect()}
-    exact = {(r[0], r[2]) for r in R.nearest(q, items, 3, exclude_self=True).collect()}
-    assert len(approx & exact) / len(exact) >= 0.9
+    indexed = R.nearest_indexed(q, items, 3, exclude_self=True, block_rows=64).collect()
+    assert sorted(indexed) == sorted(R.nearest(q, items, 3, exclude_self=True).collect())
+
+
+def test_clusters_that_cannot_hold_a_hit_are_skipped():
+    import pandas as pd
+
+    centers = np.array([[0.0, 0.0], [10.0, 0.0], [0.0, 4.0], [50.0, 50.0]])
+    stats = pd.DataFrame({"list": [0, 1, 2], "rows": [5, 5, 5], "near": [0.0, 8.0, 0.0], "far": [1.0, 9.0, 1.0]})
+    index = R.ClusterIndex(centers, stats)
+    query = np.array([0.5, 0.0])
+    assert index.visits(query, 4, None).tolist() == [0]
+    assert index.visits(query, 6, None).tolist() == [0, 2]
+    assert index.visits(query, 4, 1.0).tolist() == [1]
+    assert index.visits(query, 4, 0.1).tolist() == []
+    assert sorted(index.visits(query, 4, np.inf).tolist()) == [1, 2]
 
 
 def test_strip_matches_python(spark):
@@ -113,13 +126,13 @@ def test_context_and_prompt_layout(spark):
     assert "Policy Excerpts:\n" + ctx + "\n\nQuestion: Why?" in prompt
 
 
-def test_approximate_gives_k_rows_when_lists_are_small(spark):
+def test_indexed_search_gives_k_rows_when_clusters_are_small(spark):
     rng = np.random.default_rng(9)
     x = rng.normal(size=(50, 4)).astype("float32").tolist()
     rows = [(i, v) for i, v in enumerate(x)] + [(100, None), (101, [0.0, 1.0])]
     df = spark.createDataFrame(rows, "query_id long, vec array<float>")
     items = df.withColumnRenamed("query_id", "item_id")
-    out = R.nearest_approximate(df, items, 3, exclude_self=True, lists=20, probes=1)
+    out = R.nearest_indexed(df, items, 3, exclude_self=True, lists=20)
     per_query = {r["query_id"]: r["count"] for r in out.groupBy("query_id").count().collect()}
     assert all(per_query.get(i) == 3 for i in range(50))
     assert 100 not in per_query
