@@ -129,3 +129,23 @@ def test_ingestion_stores_each_payment_once_across_restarts(spark, scratch):
         ("t1", 5.0, T0.date()), ("t2", 7.0, T0.date())
     ]
     assert [r["offset"] for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == [3]
+
+
+def test_ingestion_rewrites_changed_days_only(spark, scratch):
+    from tillroll.sources.published import PublishedTables
+    from tillroll.streaming import ingest
+
+    day = 24 * 3600
+    rows = [msg(1, "C1", 5.0, 0), msg(2, "C1", 6.0, day), msg(3, "C1", 7.0, 2 * day, arrival=T0 + dt.timedelta(days=9))]
+    batch = lambda *found: messages.decode_payment_messages(_log(spark, list(found)), ingest.ARRIVAL)
+    one = ingest.store_batch(PublishedTables(spark, scratch), batch(*rows))
+    # A redelivery and the same batch again change nothing.
+    again = (*rows[0][:4], 9, T0 + dt.timedelta(days=30))
+    assert ingest.store_batch(one, batch(again, *rows)).version == one.version
+    # An earlier arrival of the third payment names another day, which leaves its old day empty.
+    earlier = (*msg(3, "C1", 8.0, day)[:4], 4, T0)
+    two = ingest.store_batch(one, batch(earlier))
+    found = {r.transaction_id: (r.amount, str(r.sale_date)) for r in two.read(ingest.SALES).collect()}
+    assert found == {"t1": (5.0, "2025-01-15"), "t2": (6.0, "2025-01-16"), "t3": (8.0, "2025-01-16")}
+    parts = [v.tables[ingest.SALES].parts for v in (one, two)]
+    assert parts[1].keys() == {"2025-01-15", "2025-01-16"} and parts[0]["2025-01-15"] == parts[1]["2025-01-15"]

@@ -124,7 +124,7 @@ class Change:
     def replace_parts(self, name: str, df: DataFrame, part: Column) -> list[str]:
         """Write rows to the parts that ``part`` names, in letters, digits and hyphens, replacing parts of those names.
 
-        Returns the names.  Tables are read fastest with a few dozen parts at most.
+        Returns the names.
         """
         table = self._table(name, df.schema)
         folder = self._write(name, df.withColumn("_part", part), "_part")
@@ -136,6 +136,11 @@ class Change:
                 table.parts[names[-1]] = f"{folder}/{place}"
         return sorted(names)
 
+    def drop_parts(self, name: str, parts: Iterable[str]) -> None:
+        """Leave parts out of the table from this version on; parts that do not exist are ignored."""
+        for part in parts:
+            self.tables[name].parts.pop(part, None)
+
     def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A table, or some of its parts, as this change would publish it."""
         return _read(self.base.spark, self.tables[name], parts)
