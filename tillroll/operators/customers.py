@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_status
+from ..functions.money import cents_sum, cents_to_money
+from ..session import checkpointed
+from .ordering import with_position
 
 
 def cohort_retention(tx: DataFrame, status: str = "completed") -> DataFrame:
@@ -68,3 +71,34 @@ def also_bought(tx: DataFrame, top: int = 10, status: str = "completed") -> Data
         .where(F.col("rank") <= top)
         .select("product_id", "rank", "also_bought", "shared_buyers", "score")
     )
+
+
+def with_score(customers: DataFrame, column: str, name: str, steps: int = 5) -> DataFrame:
+    """``customers`` with a score from 1 to ``steps`` by the share of them that have a lower value in ``column``.
+
+    Equal values get equal scores.  Customers are numbered by a distributed sort;
+    a value's first number tells how many lie below it.
+    """
+    placed = with_position(customers, [F.col(column)], "_place")
+    lower = placed.groupBy(column).agg((F.min("_place") - 1).alias("_lower"))
+    score = F.floor(steps * F.col("_lower") / F.lit(customers.count())) + 1
+    return placed.join(lower, column).withColumn(name, score.cast("int")).drop("_place", "_lower")
+
+
+def value_scores(sales: DataFrame) -> DataFrame:
+    """Every buyer with scores from 1 to 5 for how recently, how often and for how much they bought.
+
+    ``sales`` has ``customer_id``, ``sold_at``, ``amount`` and ``status``; completed
+    sales with a customer and a time count.
+    """
+    done = sales.where(is_status() & F.col("customer_id").isNotNull() & F.col("sold_at").isNotNull())
+    buyers = done.groupBy("customer_id").agg(
+        F.to_date(F.max("sold_at")).alias("last_sale_date"),
+        F.count(F.lit(1)).alias("sale_count"),
+        F.coalesce(cents_sum("amount"), F.lit(0)).alias("_cents"),
+    )
+    scored = checkpointed(buyers)
+    for column, name in (("last_sale_date", "recency_score"), ("sale_count", "frequency_score"), ("_cents", "monetary_score")):
+        scored = with_score(scored, column, name)
+    scores = ["recency_score", "frequency_score", "monetary_score"]
+    return scored.select("customer_id", "last_sale_date", "sale_count", cents_to_money("_cents").alias("revenue"), *scores)

@@ -65,3 +65,33 @@ r AS (
 )
 SELECT customer_id, sale_id, sold_at, total / 100.0 AS total FROM r WHERE total > 100000
 """
+
+
+def customer_value_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much each customer bought, in shop and marketplace."""
+    columns = ["customer_id", "amount", "status"]
+    shop = tables.transactions(spark, base_dir, [*columns, "timestamp"]).withColumnRenamed("timestamp", "sold_at")
+    market = tables.read_table(spark, base_dir, "marketplace_sales", [*columns, "sold_at"])
+    return customers.value_scores(shop.unionByName(market))
+
+
+CUSTOMER_VALUE_SCORES_SQL = """
+WITH s AS (
+  SELECT customer_id, amount, "timestamp" AS sold_at, status FROM transactions
+  UNION ALL
+  SELECT customer_id, amount, sold_at, status FROM marketplace_sales
+),
+c AS (
+  SELECT customer_id, CAST(MAX(sold_at) AS DATE) AS last_sale_date, COUNT(*) AS sale_count,
+         COALESCE(SUM(CAST(CASE WHEN isnan(amount) THEN NULL ELSE amount END AS DECIMAL(18,2))), 0) AS revenue
+  FROM s WHERE status = 'completed' AND customer_id IS NOT NULL AND sold_at IS NOT NULL GROUP BY 1
+),
+r AS (
+  SELECT *, RANK() OVER (ORDER BY last_sale_date) - 1 AS r, RANK() OVER (ORDER BY sale_count) - 1 AS f,
+         RANK() OVER (ORDER BY revenue) - 1 AS m, COUNT(*) OVER () AS n FROM c
+)
+SELECT customer_id, last_sale_date, sale_count, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(1 + 5 * r // n AS INTEGER) AS recency_score, CAST(1 + 5 * f // n AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * m // n AS INTEGER) AS monetary_score
+FROM r
+"""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators import prices
 from ..session import fresh_dir
 from ..sources import landing, master_exports, tables
 
@@ -39,6 +41,15 @@ def land_product_exports(spark: SparkSession, base_dir: str, out: str | None = N
     return _land_master_export(spark, base_dir, master_exports.PRODUCT_EXPORT, out)
 
 
+def charged_price_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each newly exported sale was charged against the catalogue price in force on its day."""
+    listed = land_product_exports(spark, base_dir).where("price is not null")
+    day = F.regexp_extract("file_name", r"^products_export_([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
+    priced = prices.with_list_price(land_csv_exports(spark, base_dir), listed.withColumn("day", day).where("day is not null"))
+    columns = ["list_price", "priced_on", "expected_amount", "difference"]
+    return prices.with_price_difference(priced).select("file_name", "line_no", "product_id", "quantity", "amount", *columns)
+
+
 _PARSED_LINES = r"""
 parsed AS (
   SELECT file_name, line_no, t,
