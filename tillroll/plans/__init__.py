@@ -27,7 +27,7 @@ REPORTS = {
                    "as_of_time_read", "discount_coverage_by_month", "table_data_files", "revenue_by_version"]),
         (landing, ["land_csv_exports", "landing_reconciliation", "land_customer_exports", "land_product_exports", "charged_price_audit"]),
         (customers, ["customer_cohort_retention", "also_bought_products", "spend_alerts_parallel_check",
-                     "customer_value_scores"]),
+                     "customer_value_scores", "next_month_buyers"]),
         (formats, ["write_csv_export", "rewrite_timestamp_precision", "orc_round_trip", "storage_footprint",
                    "reconcile_formats"]),
         (payments, ["decode_payment_messages", "encode_payment_events", "spend_alerts_batch", "spend_alerts_stream",

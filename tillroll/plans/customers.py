@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import alerts, customers
+from ..operators import alerts, buyers, customers
 from ..sources import tables
 
 
@@ -95,3 +97,8 @@ SELECT customer_id, last_sale_date, sale_count, CAST(revenue AS DOUBLE) AS reven
        CAST(1 + 5 * m // n AS INTEGER) AS monetary_score
 FROM r
 """
+
+
+def next_month_buyers(spark: SparkSession, base_dir: str, month: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    """How likely each customer is to buy in the coming month, and whether they did."""
+    return buyers.purchase_probabilities(tables.transactions(spark, base_dir, ["customer_id", "timestamp", "status"]), month)
