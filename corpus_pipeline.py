@@ -25,21 +25,25 @@ def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
 
 
 def _with_row_numbers(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``position`` of its own for every row, ascending by ``doc_id`` with missing ids last."""
-    return numbered(WorkTables(spark, "rows"), docs, [F.asc_nulls_last("doc_id"), "text"], "rows")
+    """Whole documents as ``_doc`` with a ``position`` of their own, ascending by ``doc_id`` with missing ids last."""
+    whole = docs.select(F.struct("*").alias("_doc"))
+    return numbered(WorkTables(spark, "rows"), whole, [F.asc_nulls_last("_doc.doc_id"), F.col("_doc.text")], "rows")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that failed."""
-    return _with_text(quality.judge(docs).where("kept"), F.col("clean_text"), docs.columns)
+    # The rules name their figures as they like, so the document's own columns stay apart.
+    judged = quality.judge(docs.select("text", F.struct("*").alias("_doc"))).where("kept")
+    kept = judged.select(*[F.col("clean_text" if c == "text" else f"_doc.`{c}`").alias(c) for c in docs.columns])
+    return _with_text(kept, F.col("text"), docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near-duplicates, that with the smallest id; ids may be missing or repeated."""
     rows = _with_row_numbers(spark, docs)
-    groups = jaccard_join.link_documents(rows.select(F.col("position").alias("doc_id"), "text"))
+    groups = jaccard_join.link_documents(rows.select(F.col("position").alias("doc_id"), "_doc.text"))
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("position"))
-    return rows.join(first, "position", "left_semi").select(*docs.columns)
+    return rows.join(first, "position", "left_semi").select("_doc.*")
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +54,9 @@ def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the weighted mix of sources takes it."""
     rows = _with_row_numbers(spark, docs)
-    copies = mixing.mix(rows.select(F.col("position").alias("doc_id"), "source", "text")).where("copies > 0")
+    copies = mixing.mix(rows.select(F.col("position").alias("doc_id"), "_doc.source", "_doc.text")).where("copies > 0")
     copies = copies.select(F.col("doc_id").alias("position"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("_copies"))
-    return rows.join(copies, "position").withColumn("_copy", F.explode("_copies")).select(*docs.columns)
+    return rows.join(copies, "position").select("_doc", F.explode("_copies")).select("_doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
