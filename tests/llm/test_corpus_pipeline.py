@@ -42,3 +42,16 @@ def test_small_linked_sets_share_a_signature():
         shingles = np.random.default_rng(seed).integers(0, 2**63, size * 2, dtype=np.uint64)
         one, other = (jaccard_join.signatures(np.sort(shingles[:n]), frequent, tops) for n in (size, size - size // 4))
         assert np.intersect1d(one, other).size
+
+
+def test_stages_keep_columns_with_names_of_their_own_figures(spark):
+    prose = lambda n: " ".join(f"word{i}" for i in range(n, n + 80)) + "."
+    rows = [(i, "a", prose(100 * i), 1000 + i, f"p{i}", i * 0.5) for i in range(6)] + [(6, "a", prose(0), 1006, "p6", 3.0), (7, None, None, 7, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, n_words long, position string, kept double")
+    for stage in (corpus_pipeline.good_documents, corpus_pipeline.one_of_each_group, corpus_pipeline.new_passages, corpus_pipeline.weighted_mix):
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns
+        assert {tuple(r)[3:] for r in got.collect()} <= {r[3:] for r in rows}
+        assert stage(spark, docs.where("doc_id < 0"), "").count() == 0
+    assert {r.doc_id for r in corpus_pipeline.good_documents(spark, docs, "").collect()} == set(range(7))
+    assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {0, 1, 2, 3, 4, 5, 7}

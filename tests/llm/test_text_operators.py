@@ -123,8 +123,8 @@ def test_large_groups_are_decided_within_their_blocks(spark, grow, monkeypatch):
     monkeypatch.setattr(jaccard_join, "SMALL_GROUP", 2)
     monkeypatch.setattr(jaccard_join, "BLOCK_MEMBERS", 15)
     if not grow:
-        none = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        monkeypatch.setattr(jaccard_join, "_likeliest", lambda table: none)
+        itself = lambda table: pa.table({"a": table.column("id"), "b": table.column("id")})
+        monkeypatch.setattr(jaccard_join, "_likeliest", itself)
     random.seed(9)
     base, texts = [random.choice(WORDS) + str(i) for i in range(120)], []
     for _ in range(90):

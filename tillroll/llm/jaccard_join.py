@@ -243,6 +243,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     pairs = work.save(pairs.mapInArrow(_plausible, "a long, b long"), "pairs")
     members = shared.where("grouped").select(F.col("a").alias("group"), "b").join(right, "b")
     members = work.save(members.select("group", F.col("y.doc_id").alias("id"), "y.n_shingles"), "members")
+    work.drop("shared")
     ids = pairs.select("a").union(pairs.select("b")).union(members.select("id")).distinct().toDF("id")
     sets = work.save(_shingle_sets(docs, work.save(ids, "ids")), "sets")
 
@@ -252,7 +253,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     component = connected_components(work, links, "first_components")
     figures = classes.select(F.col("first.doc_id").alias("id"), "first")
 
-    def meetings() -> DataFrame:
+    def meetings(members: DataFrame) -> DataFrame:
         """Members of groups that span several components, once for each two blocks of the group that meet."""
         placed = members.join(component, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
         low, high = F.min("component_id").alias("low"), F.max("component_id").alias("high")
@@ -266,15 +267,17 @@ def link_documents(docs: DataFrame) -> DataFrame:
         return placed.select("group", "meeting.one", "meeting.two", "id", "component_id", "first.n_shingles", "first.parity")
 
     # Large groups grow together by each member's likeliest partner outside its component.
-    likely = meetings().groupBy("group", "one", "two").applyInArrow(_likeliest, "a long, b long").distinct()
-    found = work.save(_verified(work.save(likely, "likely"), sets), "likely_links")
+    likely = meetings(members).groupBy("group", "one", "two").applyInArrow(_likeliest, "a long, b long").distinct()
+    likely = work.save(likely, "likely")
+    found = work.save(_verified(likely, sets), "likely_links")
     component = connected_components(work, component.toDF("a", "b").union(found), "grown")
     apart = pairs.join(component.toDF("a", "ca"), "a", "left").join(component.toDF("b", "cb"), "b", "left")
     apart = apart.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
     apart = work.save(apart.join(tried, ["a", "b"], "left_anti"), "apart")
-    # What is left are members that may still link with others than their likeliest partner.
+    # Members may still link with others than their likeliest partner; those without one have none at all.
+    some = members.join(likely.select("a").union(likely.select("b")).distinct().toDF("id"), "id", "left_semi")
     schema = "group long, one long, two long, id long, component_id long, n_shingles long, parity binary"
-    open_ = work.save(meetings().groupBy("group", "one", "two").applyInArrow(_undecided, schema), "undecided")
+    open_ = work.save(meetings(some).groupBy("group", "one", "two").applyInArrow(_undecided, schema), "undecided")
     met = open_.join(sets, "id").groupBy("group", "one", "two").applyInArrow(_links_within, "a long, b long")
     links = work.save(_verified(apart, sets).union(met), "more_links")
     component = connected_components(work, component.toDF("a", "b").union(links))
