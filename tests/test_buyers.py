@@ -29,3 +29,23 @@ def test_later_sales_change_no_probability(spark):
     after = buyers.purchase_probabilities(tx.repartition(5), month).drop("bought")
     assert sorted(before.collect()) == sorted(after.collect())
     assert buyers.purchase_probabilities(tx.limit(0), month).count() == 0
+
+
+def test_scores_in_a_session_that_observed_a_query(spark):
+    import datetime as dt
+
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    sales = [(c, dt.datetime(2025, m, 3), "completed") for c in range(8) for m in range(5, 13) if c < 4 or m % 3 == c % 3]
+    tx = spark.createDataFrame(sales, "customer_id string, timestamp timestamp_ntz, status string")
+    found = {r["customer_id"]: r for r in buyers.purchase_probabilities(tx, dt.date(2025, 12, 1)).collect()}
+    assert len(found) == 8 and found["0"]["bought"] and not found["4"]["bought"]
+    assert all(0 <= r["probability"] <= 1 for r in found.values())
+    assert found["0"]["probability"] > found["4"]["probability"]
+    # Customers who always buy leave one outcome to learn from.
+    always = buyers.purchase_probabilities(tx.where("customer_id < 4"), dt.date(2025, 12, 1)).collect()
+    assert [r["probability"] for r in always] == [1.0] * 4

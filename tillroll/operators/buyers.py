@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,13 +50,15 @@ def purchase_probabilities(tx: DataFrame, month: dt.date) -> DataFrame:
     months = [_months_before(month, n) for n in range(LEARNED_MONTHS + 1)]
     columns = [f"sales_{days}" for days in SPANS] + ["days_since"]
     logs = profiles(tx, months).withColumns({c: F.log1p(c) for c in columns})
-    rows = checkpointed(VectorAssembler(inputCols=columns, outputCol="features").transform(logs).drop(*columns))
+    rows = checkpointed(logs)
     now = F.col("month") == F.lit(month).cast("timestamp_ntz")
-    known = rows.where(~now).select("features", F.col("bought").cast("double").alias("label"))
+    features = VectorAssembler(inputCols=columns, outputCol="features")
+    known = features.transform(rows.where(~now)).select("features", F.col("bought").cast("double").alias("label"))
     if known.isEmpty():
         # Nothing to learn from: either outcome is as likely.
         return rows.where(now).select("customer_id", F.lit(0.5).alias("probability"), "bought")
     model = LogisticRegression(regParam=1e-4, maxIter=50).fit(known)
-    scored = model.transform(rows.where(now))
+    # The model object keeps its training session, which cannot always be sent to tasks; its weights can.
+    logit = sum((F.lit(w) * F.col(c) for c, w in zip(columns, model.coefficients.toArray().tolist())), F.lit(model.intercept))
     # Rounded, as sums of doubles depend on the order of rows in their last digits.
-    return scored.select("customer_id", F.round(vector_to_array("probability")[1], 5).alias("probability"), "bought")
+    return rows.where(now).select("customer_id", F.round(1 / (1 + F.exp(-logit)), 5).alias("probability"), "bought")
