@@ -91,3 +91,18 @@ def test_wrappers_align_into_one_expression():
     wrapper = html_text.align(short, long)
     assert ("+", ("li", "#", "/li")) in wrapper
     assert html_text.align(wrapper, html_text.stream("<ul><li>x</li></ul>"))[-1] == ("?", ("p", "#", "/p"))
+
+
+def test_wrapper_of_many_different_pages_stays_small_and_flat():
+    # Made-up pages that differ in the order and number of their parts.
+    parts = ["<h2>t</h2>", "<p>t</p>", "<ul><li>t</li></ul>", "<table><tr><td>t</td></tr></table>", "<pre>t</pre>"]
+    pages = ["<main>" + "".join(parts[i // 5**k % 5] for k in range(5)) + "</main>" for i in range(0, 3125, 2)]
+    streams = sorted({html_text.stream(p, with_paths=True) for p in pages}, key=repr)
+    assert len(streams) > 1000
+    wrapper = streams[0]
+    for other in streams[1:]:
+        wrapper = html_text.align(wrapper, other)
+    depth = lambda tokens: 1 + max((depth(t[1]) for t in tokens if isinstance(t, tuple)), default=0)
+    size = lambda tokens: len(list(html_text._flat(tokens)))
+    assert depth(wrapper) <= 1 + max(map(depth, streams)) and 10 * size(wrapper) < sum(map(size, streams))
+    assert html_text.article_paths(wrapper) == {t[1:] for s in streams for t in html_text._flat(s) if t.startswith("#")}

@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -123,25 +124,41 @@ def stream(html: str, with_paths: bool = False) -> tuple:
     return tuple(out)
 
 
-def _resolve(ours: tuple, theirs: tuple) -> list:
-    """What stands in the wrapper where two streams differ."""
-    for one, other in ((ours, theirs), (theirs, ours)):
-        if len(one) == 1 and isinstance(one[0], tuple) and one[0][1] == other:
-            return list(one)  # a single occurrence of a repeated or optional group
-    result = []
-    for part in (ours, theirs):
-        if len(part) == 1 and isinstance(part[0], tuple) and part[0][0] == "?":
-            result.append(part[0])
-        elif part:
-            result.append(("?", part))
-    return list(dict.fromkeys(result))
+def _parts(wrapper: tuple) -> list[tuple]:
+    """The wrapper's tokens, each with the number of the optional group that it stands in (none: it is always there)."""
+    found: list[tuple] = []
+    for i, token in enumerate(wrapper):
+        found += [(t, i) for t in token[1]] if token[0] == "?" else [(token, None)]
+    return found
+
+
+def _optional(parts: list[tuple]) -> list[tuple]:
+    """Optional groups of the tokens in ``parts``; tokens stay together if they did before."""
+    return [("?", tuple(t for t, *_ in run)) for _, run in groupby(parts, lambda p: p[1:])]
 
 
 def align(wrapper: tuple, other: tuple) -> tuple:
-    """The union-free expression that covers both token streams."""
-    result = []
-    for kind, a, b, c, d in SequenceMatcher(None, wrapper, other, autojunk=False).get_opcodes():
-        result += wrapper[a:b] if kind == "equal" else _resolve(wrapper[a:b], other[c:d])
+    """The union-free expression that covers both token streams.
+
+    Optional groups take part token by token and never hold each other, so that the
+    expression grows with what is new in a stream, not with the number of streams.
+    """
+    ours, theirs = _parts(wrapper), _parts(other)
+    tokens, others = [t for t, _ in ours], [t for t, _ in theirs]
+    result: list = []
+    for kind, a, b, c, d in SequenceMatcher(None, tokens, others, autojunk=False).get_opcodes():
+        if kind == "equal":
+            both = [(t, g, h) for (t, g), (_, h) in zip(ours[a:b], theirs[c:d])]
+            for always, run in groupby(both, lambda p: p[1] is None and p[2] is None):
+                result += [t for t, *_ in run] if always else _optional(list(run))
+            continue
+        for one, run in ((ours[a:b], others[c:d]), (theirs[c:d], tokens[a:b])):
+            if len(one) == 1 and one[0][0] == ("+", tuple(run)):
+                # A single occurrence of a repeated group.
+                result += [one[0][0]] if {g for _, g in ours[a:b] + theirs[c:d]} == {None} else _optional(one)
+                break
+        else:
+            result += _optional(ours[a:b]) + _optional(theirs[c:d])
     return tuple(result)
 
 
@@ -233,18 +250,21 @@ def extract(pages: DataFrame) -> DataFrame:
             break
         wrappers = wrappers.withColumn("part", F.floor(F.col("part") / FAN_IN))
         left, round_ = -(-left // FAN_IN), round_ + 1
-    wrappers = wrappers.select(F.col("host").alias("_host"), "stream")
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 10):
+            paths = [sorted(article_paths(_nested(json.loads(w)))) for w in batch.column("stream").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.list_(pa.string()))], ["_host", "paths"])
+
+    # Pages meet the few paths of their host's article slots, never the wrapper itself.
+    slots_of = work.save(wrappers.select("host", "stream").mapInArrow(divide, "_host string, paths array<string>"), "paths")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, set[str]] = {}
         for batch in small_batches(batches):
-            found = []
-            for html, wrapper in zip(batch.column("html").to_pylist(), batch.column("stream").to_pylist()):
-                if wrapper not in known:
-                    known[wrapper] = article_paths(_nested(json.loads(wrapper)))
-                found.append(article_text(html, known[wrapper]))
+            pages_ = zip(batch.column("html").to_pylist(), batch.column("paths").to_pylist())
+            found = [article_text(html, set(paths)) for html, paths in pages_]
             columns = [batch.column("page_id"), batch.column("url"), pa.array(found), pa.array(map(len, found), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 
-    joined = rows.join(wrappers, rows["host"] == wrappers["_host"]).select("page_id", "url", "html", "stream")
+    joined = rows.join(slots_of, rows["host"] == slots_of["_host"]).select("page_id", "url", "html", "paths")
     return joined.mapInArrow(run, "page_id long, url string, text string, n_chars long")
