@@ -159,3 +159,14 @@ def test_block_search_matches_brute_force_on_grid_ties(spark, n, dim, block):
     got = R.nearest(q, items, 3, exclude_self=True, block_rows=block).orderBy("query_id", "rank").collect()
     want = brute(x.astype("float64"), x.astype("float64"), 3, True)
     assert [(r[0], r[1], r[2]) for r in got] == [(a, b, c) for a, b, c, _ in want]
+
+
+def test_indexed_search_sends_a_query_once_per_block():
+    import pandas as pd
+
+    stats = pd.DataFrame({"list": [0, 1, 2, 3], "rows": [5, 30, 3, 2], "near": [0.0] * 4, "far": [1.0] * 4})
+    index = R.ClusterIndex(np.zeros((5, 2)), stats)
+    assert index.blocks(np.array([0]), 10).tolist() == [0]
+    assert index.blocks(np.array([3, 1, 2, 0]), 10).tolist() == [0, 1, 2, 3]
+    assert index.blocks(np.array([2, 3]), 100).tolist() == [0]
+    assert index.blocks(np.array([], int), 10).tolist() == []
