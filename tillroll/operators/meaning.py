@@ -27,6 +27,8 @@ from .retrieval import EMBEDDING_DIM
 # Most frequent words that get a vector, and those of them that count as context.
 VOCABULARY = 50_000
 CONTEXTS = 1024
+# Words whose counts of all contexts one task holds at a time.
+PROFILES = 500
 # Words on either side that belong to a word's context.
 WINDOW = 6
 # Dimensions of the word vectors, and their share in the similarity of two texts.
@@ -81,17 +83,20 @@ class MeaningEncoder:
         chance[near["context"]] = near["n"] ** 0.75
         chance /= chance.sum() or 1.0
 
-        @F.pandas_udf("array<double>")
-        def profile(found: pd.Series, counts: pd.Series) -> pd.Series:
-            rows = []
-            for at, n in zip(found, counts):
-                row = np.zeros(size)
-                row[at] = np.maximum(np.log(n / n.sum() / chance[at]), 0)
-                rows.append(row)
-            return pd.Series(rows)
-
-        profiles = pairs.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("p"))
-        profiles = checkpointed(profiles.select("word", array_to_vector(profile("p.context", "p.n")).alias("profile")))
+        def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                # Profiles are long, so only some are held at once.
+                for start in range(0, len(batch), PROFILES):
+                    part, rows = batch.iloc[start : start + PROFILES], []
+                    for at, n in zip(part["context"], part["n"]):
+                        row = np.zeros(size)
+                        row[at] = np.maximum(np.log(n / n.sum() / chance[at]), 0)
+                        rows.append(row)
+                    yield pd.DataFrame({"word": part["word"].to_numpy(), "profile": rows})
+
+        profiles = pairs.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("p")).select("word", "p.context", "p.n")
+        profiles = profiles.mapInPandas(profile, "word string, profile array<double>")
+        profiles = checkpointed(profiles.select("word", array_to_vector("profile").alias("profile")))
         if profiles.limit(2).count() < 2:
             return self
         dims = min(self.meaning_dim, size)
