@@ -170,3 +170,19 @@ def test_indexed_search_sends_a_query_once_per_block():
     assert index.blocks(np.array([3, 1, 2, 0]), 10).tolist() == [0, 1, 2, 3]
     assert index.blocks(np.array([2, 3]), 100).tolist() == [0]
     assert index.blocks(np.array([], int), 10).tolist() == []
+
+
+def test_comparing_a_block_needs_bounded_memory():
+    import tracemalloc
+
+    import pandas as pd
+
+    x = np.random.default_rng(2).normal(size=(8000, 8)).astype("float32")
+    items = pd.DataFrame({"item_id": range(len(x)), "vec": list(x)})
+    queries = pd.DataFrame({"query_id": range(1000), "vec": list(x[:1000])})
+    tracemalloc.start()
+    found = R._block_top_k(3, False)(queries, items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 3000 and (found["item_id"] == found["query_id"]).sum() == 1000
+    assert peak < 80e6
