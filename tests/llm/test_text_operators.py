@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm import jaccard_join, mixing, packing, quality, repeat_removal, token_counts, token_files, toxicity
+from tillroll.llm import encoding, jaccard_join, mixing, packing, quality, repeat_removal, token_counts, token_files, toxicity
 
 WORDS = "river stone cloud paper green lamp table winter seven quiet market garden silver window bread".split()
 
@@ -147,6 +147,32 @@ def crc(ids):
     return zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_encoded_together_and_as_in_their_text(name):
+    encoder = encoding.WordEncoder(encoding.tokenizer_path(name))
+    library, asked = encoder.tokenizer, []
+
+    class Counting:
+        encode = library.encode
+
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    # Made up for the test: white space of all widths, marks that combine, special tokens, control characters.
+    parts = ["a", "The", "don't", "'s", "é", "中文", " ", " ", "  ", "\n", "\t", "\xa0", "\u3000", ".", ",", "“", "<", "\u0338", "\x01", "İ", "7", "<|endoftext|>"]
+    draw = random.Random(5)
+    odd = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(3000)]
+    plain = [" ".join("".join(draw.choices("aeinrst", k=6)) for _ in range(50)) for _ in range(100)]
+    for texts in (odd, plain):
+        asked.clear()
+        found = [ids.tolist() for ids in encoder.encode(texts)]
+        assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    # The last texts hold thousands of new words, which a few calls encode.
+    assert 0 < len(asked) < 100
+
+
 def test_token_files_round_trip(spark, docs, scratch):
     once = docs.dropDuplicates(["doc_id"])
     token_files.write_token_files(once, f"{scratch}/ids")

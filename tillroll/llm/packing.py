@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .common import WorkTables, numbered, small_batches
-from .encoding import DROPPING_SPACES, tokenizer_path, word_encoder
+from .encoding import tokenizer_path, word_encoder
 
 CAPACITY = 2048
 END_ID = 0
@@ -129,11 +129,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer, DROPPING_SPACES)
+        encoder = word_encoder(tokenizer)
         for batch in small_batches(batches):
             rows = []
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
                 ids = np.append(ids, END_ID).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import WorkTables, small_batches
-from .encoding import KEEPING_SPACES, tokenizer_path, word_encoder
+from .encoding import tokenizer_path, word_encoder
 
 END_ID = 0
 # Byte lengths of the four ranks that each control byte describes.
@@ -57,10 +57,9 @@ def _encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id`` and the document's ids with the end id, as bytes: all lowest bytes first, then the next ones."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer, KEEPING_SPACES)
+        encoder = word_encoder(tokenizer)
         for batch in small_batches(batches):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids = [_planes(np.append(x, END_ID).astype("<u4")) for x in encoder.encode(texts)]
+            ids = [_planes(np.append(x, END_ID).astype("<u4")) for x in encoder.encode(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     rows = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
@@ -83,10 +82,10 @@ def _ranked_ids(encoded: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in small_batches(batches):
-            for planes in batch.column("ids").to_pylist():
-                n = np.bincount(_ids(planes), minlength=len(total))
-                n[: len(total)] += total
-                total = n
+            # One count for many documents: it is as long as the vocabulary.
+            n = np.bincount(np.concatenate([_ids(x) for x in batch.column("ids").to_pylist()]), minlength=len(total))
+            n[: len(total)] += total
+            total = n
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
 
@@ -124,9 +123,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends - sizes)], [*batch.schema.names, "before"])
             before = int(ends[-1]) if len(ends) else before
 
+    # Saved, as dealing rows by ranges reads them twice.
+    coded = work.save(encoded.mapInArrow(code, "doc_id long, n_tokens long, coded binary"), "coded")
+    work.drop("encoded")
     (
-        encoded.mapInArrow(code, "doc_id long, n_tokens long, coded binary")
-        .repartitionByRange("doc_id")
+        coded.repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
         .mapInArrow(place, "doc_id long, n_tokens long, coded binary, before long")
         .withColumn("part", F.spark_partition_id())
@@ -135,7 +136,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     )
     ranks = spark.createDataFrame([(by_rank.astype("<u4").tobytes(),)], "ids binary")
     ranks.coalesce(1).write.parquet(f"{folder}/ranks")
-    work.drop("encoded")
+    work.drop("coded")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
