@@ -186,3 +186,21 @@ def test_comparing_a_block_needs_bounded_memory():
     tracemalloc.stop()
     assert len(found) == 3000 and (found["item_id"] == found["query_id"]).sum() == 1000
     assert peak < 80e6
+
+
+def test_blocks_are_compared_without_an_object_per_vector():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    x = np.random.default_rng(4).normal(size=(5000, 64)).astype("float32")
+    vec = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype="int32") * x.shape[1], x.ravel())
+    items = pa.table({"item_id": np.arange(len(x)), "vec": vec})
+    queries = pa.table({"query_id": np.arange(1000), "vec": vec[:1000]})
+    tracemalloc.start()
+    found = R._compare_blocks(3, False)(queries, items).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 3000 and (found["item_id"] == found["query_id"]).sum() == 1000
+    # Double-precision items take 2.6 MB, the distances of some queries 2 MB at a time.
+    assert peak < 25e6
