@@ -60,3 +60,23 @@ def test_answers_are_counted_by_the_words_asked_about(spark):
 def test_meaning_answers_more_policy_questions_than_exact_words(spark):
     found = {r.encoder: r.accuracy for r in retrieval_accuracy(spark, data_dir("sf0.1")).collect()}
     assert found["meaning"] > found["exact words"]
+
+
+def test_encoding_many_texts_holds_the_words_of_one():
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+
+    from tillroll.operators import meaning
+
+    n, size = 5000, 60
+    found = pa.array([f"word{i % 997}" for i in range(n * size)])
+    texts = pa.ListArray.from_arrays(np.arange(n + 1, dtype="int32") * size, found)
+    tracemalloc.start()
+    encoded = meaning._text_vectors(texts, {f"word{i}": 1.0 for i in range(997)}, 0.0, {}, 24, 8, 0.5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(np.linalg.norm(encoded.flatten().to_numpy().reshape(n, 32), axis=1), 1)
+    # The vectors take 0.6 MB; 300,000 words as Python objects would take about 17 MB.
+    assert peak < 3e6

@@ -15,7 +15,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -83,19 +83,19 @@ class MeaningEncoder:
         chance[near["context"]] = near["n"] ** 0.75
         chance /= chance.sum() or 1.0
 
-        def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 # Profiles are long, so only some are held at once.
-                for start in range(0, len(batch), PROFILES):
-                    part, rows = batch.iloc[start : start + PROFILES], []
+                for start in range(0, batch.num_rows, PROFILES):
+                    part, rows = batch.slice(start, PROFILES).to_pandas(), []
                     for at, n in zip(part["context"], part["n"]):
                         row = np.zeros(size)
                         row[at] = np.maximum(np.log(n / n.sum() / chance[at]), 0)
                         rows.append(row)
-                    yield pd.DataFrame({"word": part["word"].to_numpy(), "profile": rows})
+                    yield pa.RecordBatch.from_pydict({"word": part["word"].to_numpy(), "profile": rows})
 
         profiles = pairs.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("p")).select("word", "p.context", "p.n")
-        profiles = profiles.mapInPandas(profile, "word string, profile array<double>")
+        profiles = profiles.mapInArrow(profile, "word string, profile array<double>")
         profiles = checkpointed(profiles.select("word", array_to_vector("profile").alias("profile")))
         if profiles.limit(2).count() < 2:
             return self
@@ -113,27 +113,34 @@ class MeaningEncoder:
         """``df`` with the vector of each text of ``col``; chunks and questions share one encoder."""
         ship_package(df.sparkSession)
         model = df.sparkSession.sparkContext.broadcast((self.rarity, self.other, self.vectors))
-        exact_dim, meaning_dim = self.exact_dim, self.meaning_dim
-        shares = (1 - self.share) ** 0.5, self.share**0.5
+        exact_dim, meaning_dim, share = self.exact_dim, self.meaning_dim, self.share
 
-        def unit(v: np.ndarray) -> np.ndarray:
-            return v / (np.linalg.norm(v) or 1.0)
-
-        @F.pandas_udf("array<float>")
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            rarity, other, vectors = model.value
+        @F.arrow_udf("array<float>")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                rows = []
-                for found in texts:
-                    exact, meaning = np.zeros(exact_dim), np.zeros(meaning_dim)
-                    for word, n in Counter(found).items():
-                        weight = n * rarity.get(word, other)
-                        place = zlib.crc32(word.encode())
-                        # Half of the words count negative, so that words that share a place do not add up.
-                        exact[place // 2 % exact_dim] += weight if place % 2 else -weight
-                        if word in vectors:
-                            meaning += weight * vectors[word]
-                    rows.append(unit(np.concatenate([shares[0] * unit(exact), shares[1] * unit(meaning)])).astype("float32"))
-                yield pd.Series(rows)
+                yield _text_vectors(texts, *model.value, exact_dim, meaning_dim, share)
 
         return df.withColumn(out, encode(words(col)))
+
+
+def _unit(v: np.ndarray) -> np.ndarray:
+    return v / (np.linalg.norm(v) or 1.0)
+
+
+def _text_vectors(
+    texts: pa.Array, rarity: dict[str, float], other: float, vectors: dict[str, np.ndarray], exact_dim: int, meaning_dim: int, share: float
+) -> pa.Array:
+    """The vector of each text, given as a list of words; words become Python objects for one text at a time."""
+    rows = np.zeros((len(texts), exact_dim + meaning_dim), "float32")
+    for i, text in enumerate(texts):
+        exact, meaning = np.zeros(exact_dim), np.zeros(meaning_dim)
+        for word, n in Counter(text.as_py()).items():
+            weight = n * rarity.get(word, other)
+            place = zlib.crc32(word.encode())
+            # Half of the words count negative, so that words that share a place do not add up.
+            exact[place // 2 % exact_dim] += weight if place % 2 else -weight
+            if word in vectors:
+                meaning += weight * vectors[word]
+        rows[i] = _unit(np.concatenate([(1 - share) ** 0.5 * _unit(exact), share**0.5 * _unit(meaning)]))
+    ends = np.arange(len(rows) + 1, dtype="int32") * rows.shape[1]
+    return pa.ListArray.from_arrays(ends, rows.ravel())
