@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ _PUNCTUATION = np.isin(np.arange(256), [*range(33, 48), *range(58, 65), *range(9
 # Distinct pieces remembered by one Python worker; beyond it, it starts afresh.
 MAX_REMEMBERED = 1_200_000
 # Pieces that one call of the library encodes as one text.
-JOINED = 500
+JOINED = 100
 # Bytes of text that are cut and looked up at once.
 BATCH_BYTES = 1 << 22
 
@@ -129,10 +130,13 @@ class WordEncoder:
         words = pieces.dictionary.to_pylist()
         if len(self.index) + len(words) > MAX_REMEMBERED and len(self.index) > MAX_REMEMBERED // 2:
             self._forget()
-        fresh = [w for w in words if w not in self.index]
-        if fresh:
+        at = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
+        unseen = np.flatnonzero(at < 0)
+        if len(unseen):
+            fresh = [words[i] for i in unseen.tolist()]
             self._remember(fresh)
-        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))[pieces.indices.to_numpy()]
+            at[unseen] = [self.index[w] for w in fresh]
+        at = at[pieces.indices.to_numpy()]
         first = self.starts[at]
         lengths = self.starts[at + 1] - first
         ends = np.concatenate([[0], np.cumsum(lengths)])
